@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qastar.functions import elapsed_days, presence_flag
+from qastar.functions import elapsed_days, presence_flag, split_literal, trim_whitespace
 from qastar.operators import checked_broadcast, delimited_tokens
 
 # Storage layout of the mart tables.
@@ -20,29 +20,33 @@ LAYOUT = {
 TAG_BROADCAST_ROWS = 1_000_000
 
 
+def _question_fact_columns() -> list:
+    return [
+        F.col("id").alias("question_id"),
+        F.col("owner_user_id"),
+        F.col("accepted_answer_id"),
+        F.col("title"),
+        F.col("score"),
+        F.col("view_count"),
+        F.col("answer_count"),
+        F.col("comment_count"),
+        F.col("favorite_count"),
+        F.col("creation_date"),
+        F.col("last_edit_date"),
+        F.col("last_activity_date"),
+        F.col("last_editor_user_id"),
+        presence_flag("accepted_answer_id").alias("has_accepted_answer"),
+        elapsed_days("last_activity_date", "creation_date").alias("days_active"),
+    ]
+
+
 def fact_questions(stg_questions: DataFrame) -> DataFrame:
     """One row per staged question with an accepted-answer flag and days active.
 
     ``answer_count`` is the source's value. ``days_active`` counts whole 24-hour
     periods from creation to last activity, truncated toward zero.
     """
-    return stg_questions.select(
-        F.col("id").alias("question_id"),
-        "owner_user_id",
-        "accepted_answer_id",
-        "title",
-        "score",
-        "view_count",
-        "answer_count",
-        "comment_count",
-        "favorite_count",
-        "creation_date",
-        "last_edit_date",
-        "last_activity_date",
-        "last_editor_user_id",
-        presence_flag("accepted_answer_id").alias("has_accepted_answer"),
-        elapsed_days("last_activity_date", "creation_date").alias("days_active"),
-    )
+    return stg_questions.select(*_question_fact_columns())
 
 
 def fact_answers(stg_answers: DataFrame) -> DataFrame:
@@ -84,6 +88,32 @@ def dim_tags(stg_tags: DataFrame) -> DataFrame:
     )
 
 
+def tagged_questions(stg_questions: DataFrame, dim_tags: DataFrame) -> DataFrame:
+    """Distinct (question, tag) pairs of the bridge, with the question's fact columns.
+
+    Equal to the distinct ``(question_id, tag_id)`` pairs of the bridge joined
+    to ``fact_questions``, but built in one pass over the staged questions: each
+    row's trimmed tokens are made distinct inside the row, and the fact columns
+    travel with them, so neither a shuffle join of two large tables nor a
+    shuffle for distinct pairs is needed.
+    """
+    tokens = F.array_distinct(
+        F.transform(split_literal("tags", "|"), lambda piece: trim_whitespace(piece))
+    )
+    rows = stg_questions.where(F.col("tags").isNotNull()).select(
+        *_question_fact_columns(), F.explode(tokens).alias("token")
+    )
+    tags = _known_tags(dim_tags)
+    return rows.join(tags, rows["token"] == tags["tag_name"], "inner").drop("token")
+
+
+def _known_tags(dim_tags: DataFrame) -> DataFrame:
+    return checked_broadcast(
+        dim_tags.where(F.col("tag_name").isNotNull()).select("tag_id", "tag_name"),
+        TAG_BROADCAST_ROWS,
+    )
+
+
 def question_tag_tokens(stg_questions: DataFrame) -> DataFrame:
     """Each staged question's tag string unnested into trimmed tokens.
 
@@ -101,10 +131,7 @@ def bridge_question_tags(stg_questions: DataFrame, dim_tags: DataFrame) -> DataF
     tags never concentrate in one shuffle partition.
     """
     tokens = question_tag_tokens(stg_questions)
-    tags = checked_broadcast(
-        dim_tags.where(F.col("tag_name").isNotNull()).select("tag_id", "tag_name"),
-        TAG_BROADCAST_ROWS,
-    )
+    tags = _known_tags(dim_tags)
     return tokens.join(tags, tokens["token"] == tags["tag_name"], "inner").select(
         "question_id", "tag_id", "tag_name"
     )

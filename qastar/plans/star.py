@@ -83,3 +83,7 @@ class Star:
     @cached_property
     def bridge_question_tags(self) -> DataFrame:
         return marts.bridge_question_tags(self.stg_questions, self.dim_tags)
+
+    @cached_property
+    def tagged_questions(self) -> DataFrame:
+        return marts.tagged_questions(self.stg_questions, self.dim_tags)

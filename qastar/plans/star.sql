@@ -101,4 +101,36 @@ question_tag_tokens AS (
 bridge_question_tags AS (
     SELECT t.question_id, d.tag_id, d.tag_name
     FROM question_tag_tokens t JOIN dim_tags d ON t.token = d.tag_name
+),
+tagged_questions AS (
+    SELECT f.*, p.tag_id, p.tag_name
+    FROM (SELECT DISTINCT question_id, tag_id, tag_name FROM bridge_question_tags) p
+    JOIN fact_questions f USING (question_id)
+),
+distinct_answers AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY answer_id) AS copy_number
+        FROM fact_answers
+    ) WHERE copy_number = 1
+),
+answers_with_acceptance AS (
+    SELECT a.*, coalesce(q.accepted_answer_id = a.answer_id, false) AS is_accepted
+    FROM distinct_answers a
+    LEFT JOIN fact_questions q ON q.question_id = a.question_id
+),
+answer_response_times AS (
+    SELECT q.question_id, q.creation_date,
+           coalesce(s.answers, 0) AS answers,
+           s.first_answer_date,
+           (epoch_us(s.first_answer_date) - epoch_us(q.creation_date)) / 3600000000.0
+               AS hours_to_first_answer,
+           s.accepted_answer_date,
+           (epoch_us(s.accepted_answer_date) - epoch_us(q.creation_date)) / 3600000000.0
+               AS hours_to_accepted
+    FROM fact_questions q
+    LEFT JOIN (
+        SELECT question_id, count(*) AS answers, min(creation_date) AS first_answer_date,
+               min(CASE WHEN is_accepted THEN creation_date END) AS accepted_answer_date
+        FROM answers_with_acceptance GROUP BY question_id
+    ) s USING (question_id)
 )

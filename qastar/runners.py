@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qastar.operators import number_rows, total_order
-from qastar.plans import staging
+from qastar.plans import checks, engagement, quality, relations, response, staging, trends
 from qastar.plans.star import Star
 
 
@@ -76,3 +76,162 @@ def number_question_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def question_tag_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged question's tag string unnested into trimmed tokens."""
     return Star(spark, source_dir).question_tag_tokens
+
+
+# Technology trends ----------------------------------------------------------
+def questions_per_tag_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct staged questions per tag and UTC creation month."""
+    return trends.questions_per_tag_month(Star(spark, source_dir).tagged_questions)
+
+
+def tag_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tag's questions per year against the year before, with growth."""
+    return trends.tag_yearly_growth(Star(spark, source_dir).tagged_questions)
+
+
+def top_tags_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten tags of each creation year by distinct questions."""
+    return trends.top_tags_per_year(Star(spark, source_dir).tagged_questions)
+
+
+def tag_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of tags used together, with the number of shared questions."""
+    return trends.tag_cooccurrence(Star(spark, source_dir).tagged_questions)
+
+
+# Question quality -------------------------------------------------------------
+def tag_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acceptance rate, mean score and mean days active per tag."""
+    return quality.tag_quality(Star(spark, source_dir).tagged_questions)
+
+
+def question_quality_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acceptance rate, mean and median score and mean views per creation year."""
+    return quality.question_quality_by_year(Star(spark, source_dir).fact_questions)
+
+
+# Engagement and volume --------------------------------------------------------
+def user_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: questions, answers, accepted answers, answer score, first post."""
+    star = Star(spark, source_dir)
+    return engagement.user_engagement(star.dim_users, star.fact_questions, star.fact_answers)
+
+
+def user_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per owner and month: questions and answers created."""
+    star = Star(spark, source_dir)
+    return engagement.user_monthly_activity(star.fact_questions, star.fact_answers)
+
+
+def monthly_post_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: questions, answers and new users."""
+    star = Star(spark, source_dir)
+    return engagement.monthly_post_volume(star.fact_questions, star.fact_answers, star.dim_users)
+
+
+def active_users_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: distinct active users, askers and answerers."""
+    star = Star(spark, source_dir)
+    return engagement.active_users_per_month(star.fact_questions, star.fact_answers)
+
+
+# Joins across the star -----------------------------------------------------------
+def answers_with_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staged answer with its question's attributes."""
+    star = Star(spark, source_dir)
+    return relations.answers_with_questions(star.fact_answers, star.fact_questions)
+
+
+def questions_with_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staged question with its owner's name, reputation and join date."""
+    star = Star(spark, source_dir)
+    return relations.questions_with_owners(star.fact_questions, star.dim_users)
+
+
+# Answer performance --------------------------------------------------------------
+def answer_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per question: answers, time to first and to accepted answer."""
+    star = Star(spark, source_dir)
+    return response.answer_response_times(star.fact_questions, star.fact_answers)
+
+
+def monthly_response_time_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per creation month: share answered and median hours to first answer."""
+    return response.monthly_response_time_median(answer_response_times(spark, source_dir))
+
+
+def tag_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tag: share answered, median hours to first answer, share within a day."""
+    star = Star(spark, source_dir)
+    times = response.answer_response_times(star.fact_questions, star.fact_answers)
+    return response.tag_response_times(star.tagged_questions, times)
+
+
+def accepted_answer_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per question with an existing accepted answer: author, score, hours, self-answer."""
+    star = Star(spark, source_dir)
+    return response.accepted_answer_details(star.fact_questions, star.fact_answers)
+
+
+def unanswered_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged questions without any staged answer."""
+    star = Star(spark, source_dir)
+    return response.unanswered_questions(star.fact_questions, star.fact_answers)
+
+
+def top_answerers_per_tag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tag, the five users with most accepted answers."""
+    star = Star(spark, source_dir)
+    return response.top_answerers_per_tag(
+        star.tagged_questions, star.fact_questions, star.fact_answers
+    )
+
+
+def answer_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Questions whose reported answer count differs from the answers present."""
+    star = Star(spark, source_dir)
+    return response.answer_count_reconciliation(star.fact_questions, star.fact_answers)
+
+
+# Data quality ----------------------------------------------------------------------
+def _staging(star: Star) -> dict[str, DataFrame]:
+    return {
+        "stg_questions": star.stg_questions,
+        "stg_answers": star.stg_answers,
+        "stg_users": star.stg_users,
+        "stg_tags": star.stg_tags,
+    }
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values occurring more than once in the staging tables."""
+    return checks.check_unique_keys(_staging(Star(spark, source_dir)))
+
+
+def check_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the fields each staging table needs."""
+    return checks.check_required_fields(_staging(Star(spark, source_dir)))
+
+
+def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose question, accepted answer or owner cannot be found."""
+    star = Star(spark, source_dir)
+    return checks.check_references(star.fact_questions, star.fact_answers, star.dim_users)
+
+
+def dropped_by_year_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Post rows outside the exported years, with the reason."""
+    star = Star(spark, source_dir)
+    return checks.dropped_by_year_filter(
+        {name: star.source(name) for name in ("posts_questions", "posts_answers")},
+        star.first_year,
+        star.last_year,
+    )
+
+
+def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source columns and types against the declared schemas."""
+    star = Star(spark, source_dir)
+    return checks.validate_source_schemas(
+        spark, {name: star.source(name) for name in ("posts_questions", "posts_answers", "users", "tags")}
+    )
