@@ -10,11 +10,19 @@ back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from qastar import schemas
 from qastar.operators import number_rows, total_order
-from qastar.plans import checks, engagement, quality, relations, response, staging, trends
+from qastar.operators.core import union_all
+from qastar.plans import checks, engagement, marts, quality, refresh, relations, response, staging, trends
 from qastar.plans.star import Star
+from qastar.session import new_run_dir
+from qastar.sources import landing, store
 
 
 # Staging ------------------------------------------------------------------
@@ -235,3 +243,176 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.validate_source_schemas(
         spark, {name: star.source(name) for name in ("posts_questions", "posts_answers", "users", "tags")}
     )
+
+
+# Landing, raw loads and the refresh -------------------------------------------------
+RUN_DATE = "2023-02-01"
+PREVIOUS_SNAPSHOT = "2023-01-01"
+
+
+def _sources(star: Star) -> dict[str, DataFrame]:
+    return {name: star.source(name) for name in refresh.SOURCES}
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> refresh.Warehouse:
+    return refresh.Warehouse(new_run_dir(spark, purpose))
+
+
+def _export_posts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    path = _warehouse(spark, f"export-{name}").landing(name)
+    landing.export_by_year(star.source(name), path, refresh.DEFAULT_YEARS)
+    schema = T.StructType(schemas.DECLARED[name].fields + [T.StructField("year", T.IntegerType())])
+    return landing.read_landing(spark, path, schema)
+
+
+def export_questions_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Questions landed as one Parquet directory per UTC creation year 2008-2022."""
+    return _export_posts(spark, source_dir, "posts_questions")
+
+
+def export_answers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers landed as one Parquet directory per UTC creation year 2008-2022."""
+    return _export_posts(spark, source_dir, "posts_answers")
+
+
+def _export_snapshot(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    path = _warehouse(spark, f"export-{name}").landing(name)
+    landing.export_snapshot(star.source(name), path, RUN_DATE)
+    return landing.read_snapshot_with_date(spark, path, RUN_DATE, schemas.DECLARED[name])
+
+
+def export_user_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole users table landed under the run date's snapshot directory."""
+    return _export_snapshot(spark, source_dir, "users")
+
+
+def export_tag_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole tags table landed under the run date's snapshot directory."""
+    return _export_snapshot(spark, source_dir, "tags")
+
+
+def _load_posts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, f"load-{name}")
+    landing.export_by_year(star.source(name), warehouse.landing(name), refresh.DEFAULT_YEARS)
+    loaded = landing.load_years(spark, warehouse.landing(name), refresh.DEFAULT_YEARS)
+    checks.validate_source_schemas(spark, {**_sources(star), name: loaded})
+    store.write_table(spark, loaded, warehouse.raw(name))
+    return store.read_table(spark, warehouse.raw(name))
+
+
+def load_raw_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw questions table, replaced from exactly the landed years 2008-2022."""
+    return _load_posts(spark, source_dir, "posts_questions")
+
+
+def load_raw_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw answers table, replaced from exactly the landed years 2008-2022."""
+    return _load_posts(spark, source_dir, "posts_answers")
+
+
+def load_user_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw users table loaded from one dated snapshot of the user history.
+
+    The earlier monthly snapshots are landed by date, and only the
+    2023-01-01 one is loaded.
+    """
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "load-users")
+    path = warehouse.landing("users")
+    landing.export_dated_snapshots(star.source("user_snapshots"), path)
+    loaded = landing.load_snapshot(spark, path, PREVIOUS_SNAPSHOT)
+    store.write_table(spark, loaded, warehouse.raw("users"))
+    return store.read_table(spark, warehouse.raw("users"))
+
+
+def load_tag_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw tags table loaded from the run date's snapshot."""
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "load-tags")
+    landing.export_snapshot(star.source("tags"), warehouse.landing("tags"), RUN_DATE)
+    loaded = landing.load_snapshot(spark, warehouse.landing("tags"), RUN_DATE)
+    store.write_table(spark, loaded, warehouse.raw("tags"))
+    return store.read_table(spark, warehouse.raw("tags"))
+
+
+def ingest_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the four sources and replace the raw tables; rows per raw table."""
+    star = Star(spark, source_dir)
+    return refresh.ingest(spark, _sources(star), _warehouse(spark, "ingest"), RUN_DATE)
+
+
+def build_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest, then rebuild the staging tables; rows per staging table."""
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "staging")
+    refresh.ingest(spark, _sources(star), warehouse, RUN_DATE)
+    return refresh.staging_counts(spark, warehouse)
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest and stage, then rebuild the marts and the bridge; rows per mart."""
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "marts")
+    refresh.ingest(spark, _sources(star), warehouse, RUN_DATE)
+    refresh.build_staging(spark, warehouse)
+    return refresh.marts_counts(spark, warehouse)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly refresh for the run date; rows per table written, by layer."""
+    star = Star(spark, source_dir)
+    return refresh.full_refresh(spark, _sources(star), _warehouse(spark, "refresh"), RUN_DATE)
+
+
+# Stored layout ---------------------------------------------------------------------
+def _store_models(spark: SparkSession, source_dir: str, names: list[str]) -> tuple[refresh.Warehouse, dict]:
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "layout")
+    layouts = {**staging.LAYOUT, **marts.LAYOUT}
+    paths = {}
+    for name in names:
+        layer = "staging" if name.startswith("stg_") else "marts"
+        path = warehouse.table(layer, name)
+        spec = layouts[name]
+        store.write_table(spark, getattr(star, name), path, store.Layout(spec["monthly"], tuple(spec["cluster"])))
+        paths[name] = path
+    return warehouse, paths
+
+
+def write_monthly_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per stored month partition of the five month-partitioned tables."""
+    names = ["stg_questions", "stg_answers", "stg_users", "fact_questions", "fact_answers"]
+    _, paths = _store_models(spark, source_dir, names)
+    return union_all(store.month_counts(spark, paths[n], n) for n in names)
+
+
+def write_clustered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files per stored clustered table and whether every file is sorted."""
+    names = [
+        "stg_questions", "stg_answers", "stg_users", "fact_questions",
+        "fact_answers", "dim_users", "dim_tags",
+    ]
+    _, paths = _store_models(spark, source_dir, names)
+    return union_all(store.file_order_report(spark, paths[n], n) for n in names)
+
+
+SCAN_START = datetime(2014, 3, 1, tzinfo=timezone.utc)
+SCAN_END = datetime(2014, 4, 1, tzinfo=timezone.utc)
+BUSIEST_ANSWERER = 1009
+
+
+def scan_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Questions of March 2014 read from the stored fact, one month partition only."""
+    _, paths = _store_models(spark, source_dir, ["fact_questions"])
+    return store.scan_time_range(spark, paths["fact_questions"], SCAN_START, SCAN_END)
+
+
+def answers_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored answer of the busiest answerer, found through sorted files."""
+    _, paths = _store_models(spark, source_dir, ["fact_answers"])
+    return store.read_table(spark, paths["fact_answers"]).where(
+        F.col("owner_user_id") == F.lit(BUSIEST_ANSWERER)
+    )
