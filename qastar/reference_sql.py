@@ -15,6 +15,11 @@ _ROOT = Path(__file__).parent
 _FOLDERS = ("plans", "streaming")
 
 
+def read_sql_file(path: str | Path) -> str:
+    """The statement in a ``.sql`` file, without its comment lines."""
+    return _read(Path(path))
+
+
 def _read(path: Path) -> str:
     lines = [line for line in path.read_text().splitlines() if not line.lstrip().startswith("--")]
     return "\n".join(lines).strip()
@@ -38,8 +43,13 @@ def reference_sql(name: str) -> str | None:
             break
     else:
         return None
+    return with_star(_read(path))
+
+
+def with_star(query: str) -> str:
+    """``query`` with the star schema's common table expressions in front."""
     star = _read(_ROOT / "plans" / "star.sql")
-    query = _read(path).rstrip(";")
+    query = query.strip().rstrip(";")
     if query[:4].upper() == "WITH":
         return f"WITH\n{star},\n{query[4:].lstrip()}"
     return f"WITH\n{star}\n{query}"

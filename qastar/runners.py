@@ -19,7 +19,18 @@ from pyspark.sql import types as T
 from qastar import schemas
 from qastar.operators import number_rows, total_order
 from qastar.operators.core import union_all
-from qastar.plans import checks, engagement, marts, quality, refresh, relations, response, staging, trends
+from qastar.plans import (
+    checks,
+    engagement,
+    incremental,
+    marts,
+    quality,
+    refresh,
+    relations,
+    response,
+    staging,
+    trends,
+)
 from qastar.plans.star import Star
 from qastar.session import new_run_dir
 from qastar.sources import landing, store
@@ -416,3 +427,37 @@ def answers_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_table(spark, paths["fact_answers"]).where(
         F.col("owner_user_id") == F.lit(BUSIEST_ANSWERER)
     )
+
+
+# Incremental maintenance ----------------------------------------------------------
+def _dated_user_snapshots(star: Star) -> list[tuple[str, DataFrame]]:
+    history = star.source("user_snapshots")
+    dates = [row["snapshot_date"] for row in history.select("snapshot_date").distinct().collect()]
+    snapshots = [
+        (str(d), history.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date"))
+        for d in dates
+    ]
+    return snapshots + [(RUN_DATE, star.source("users"))]
+
+
+def upsert_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User dimension merged from the dated snapshots, oldest first, deleted users kept."""
+    star = Star(spark, source_dir)
+    path = _warehouse(spark, "dim-users").marts("dim_users_merged")
+    incremental.upsert_dim_users(spark, path, _dated_user_snapshots(star))
+    return store.read_table(spark, path)
+
+
+def user_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users added, removed or changed from the 2023-01-01 snapshot to the current one."""
+    star = Star(spark, source_dir)
+    history = star.source("user_snapshots")
+    old = history.where(F.col("snapshot_date") == F.lit(PREVIOUS_SNAPSHOT).cast("date"))
+    return incremental.user_snapshot_changes(old.drop("snapshot_date"), star.source("users"))
+
+
+def dim_users_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slowly changing user dimension over the dated snapshots and the current one."""
+    star = Star(spark, source_dir)
+    current = star.source("users").withColumn("snapshot_date", F.lit(RUN_DATE).cast("date"))
+    return incremental.dim_users_history(star.source("user_snapshots").unionByName(current))

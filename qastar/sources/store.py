@@ -95,31 +95,77 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, layout: Layout =
     if layout.monthly:
         writer = writer.partitionBy(MONTH)
     writer.parquet(data_path)
-    stored = spark.read.parquet(data_path)
-    row_count = stored.count()
-    schema = T.StructType([f for f in df.schema.fields])
-    commit = spark.createDataFrame(
+    row_count = spark.read.parquet(data_path).count()
+    commit = Commit(path, version, row_count, T.StructType(df.schema.fields), layout)
+    _append_commit(spark, commit)
+    return commit
+
+
+def _append_commit(spark: SparkSession, commit: Commit) -> None:
+    row = spark.createDataFrame(
         [
             (
-                version,
+                commit.version,
                 datetime.now(timezone.utc),
-                row_count,
-                schema.json(),
-                layout.monthly,
-                list(layout.cluster),
+                commit.row_count,
+                commit.schema.json(),
+                commit.layout.monthly,
+                list(commit.layout.cluster),
             )
         ],
         COMMIT_SCHEMA,
     )
-    commit.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
-    return Commit(path, version, row_count, schema, layout)
+    row.coalesce(1).write.mode("append").parquet(f"{commit.path}/_commits")
+
+
+def replace_months(
+    spark: SparkSession,
+    path: str,
+    df: DataFrame,
+    months: Sequence[date | None],
+    layout: Layout,
+) -> Commit:
+    """Rewrite only the given month partitions of a month-partitioned table.
+
+    ``df`` holds the complete new rows of those months. Months with rows are
+    replaced by dynamic partition overwrite; listed months left without rows
+    are overwritten with a zero-row file. All other months keep their files.
+    A table that does not exist yet is written whole.
+    """
+    try:
+        current = latest_commit(spark, path)
+    except TableMissingError:
+        return write_table(spark, df, path, layout)
+    if not current.layout.monthly:
+        raise ValueError(f"{path} is not partitioned by month")
+    laid = laid_out(df.select(*[f.name for f in current.schema.fields]), current.layout)
+    (
+        laid.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(current.data_path)
+    )
+    written = {row[MONTH] for row in laid.select(MONTH).distinct().collect()}
+    empty = spark.createDataFrame([], current.schema)
+    for month in months:
+        if month not in written:
+            folder = "__HIVE_DEFAULT_PARTITION__" if month is None else str(month)
+            empty.write.mode("overwrite").parquet(f"{current.data_path}/{MONTH}={folder}")
+    updated = Commit(path, current.version, spark.read.parquet(current.data_path).count(),
+                     current.schema, current.layout)
+    _append_commit(spark, updated)
+    return updated
 
 
 def latest_commit(spark: SparkSession, path: str) -> Commit:
     """The newest committed version of the table at ``path``."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits")
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        rows = (
+            log.orderBy(F.col("version").desc(), F.col("committed_at").desc())
+            .limit(1)
+            .collect()
+        )
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             raise TableMissingError(path) from error
