@@ -34,6 +34,8 @@ from qastar.plans import (
 from qastar.plans.star import Star
 from qastar.session import new_run_dir
 from qastar.sources import landing, store
+from qastar.sources.tables import table_path
+from qastar.streaming import jobs as stream_jobs
 
 
 # Staging ------------------------------------------------------------------
@@ -461,3 +463,57 @@ def dim_users_history(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
     current = star.source("users").withColumn("snapshot_date", F.lit(RUN_DATE).cast("date"))
     return incremental.dim_users_history(star.source("user_snapshots").unionByName(current))
+
+
+# Streaming ---------------------------------------------------------------------------
+def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    # A glob, so the stream reads the table whether it is one file or a folder.
+    path = f"{table_path(source_dir, name)}*"
+    return stream_jobs.read_stream(spark, path, schemas.DECLARED[name])
+
+
+def stream_latest_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging table kept current by a stream of raw question rows."""
+    Star(spark, source_dir)
+    root = new_run_dir(spark, "stream-latest-questions")
+    source = _stream_source(spark, source_dir, "posts_questions")
+    stream_jobs.stream_latest_questions(spark, source, f"{root}/stg_questions", f"{root}/_checkpoint")
+    return store.read_table(spark, f"{root}/stg_questions")
+
+
+def stream_fact_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer fact appended exactly once from a stream of raw answer rows."""
+    Star(spark, source_dir)
+    root = new_run_dir(spark, "stream-fact-answers")
+    source = _stream_source(spark, source_dir, "posts_answers")
+    stream_jobs.stream_fact_answers(source, f"{root}/fact_answers", f"{root}/_checkpoint")
+    return stream_jobs.read_fact_answers_sink(spark, f"{root}/fact_answers")
+
+
+def stream_first_answer_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per question, answers received and the first answer, from the answer stream."""
+    Star(spark, source_dir)
+    root = new_run_dir(spark, "stream-first-answer")
+    source = _stream_source(spark, source_dir, "posts_answers")
+    stream_jobs.stream_first_answer_time(spark, source, f"{root}/first_answers", f"{root}/_checkpoint")
+    return stream_jobs.read_first_answer_table(spark, f"{root}/first_answers")
+
+
+def stream_questions_per_tag_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Questions per tag and month, kept current from the question stream."""
+    star = Star(spark, source_dir)
+    root = new_run_dir(spark, "stream-tag-month")
+    source = _stream_source(spark, source_dir, "posts_questions")
+    stream_jobs.stream_questions_per_tag_month(
+        spark, source, star.dim_tags, f"{root}/stg_questions", f"{root}/counts", f"{root}/_checkpoint"
+    )
+    return stream_jobs.read_counts_table(spark, f"{root}/counts")
+
+
+def stream_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer sessions per user (gaps over 30 minutes) from the answer stream."""
+    Star(spark, source_dir)
+    root = new_run_dir(spark, "stream-sessions")
+    source = _stream_source(spark, source_dir, "posts_answers")
+    stream_jobs.stream_user_sessions(spark, source, f"{root}/sessions", f"{root}/_checkpoint")
+    return store.read_table(spark, f"{root}/sessions")

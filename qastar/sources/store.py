@@ -199,6 +199,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(MONTH) if commit.layout.monthly else df
 
 
+def read_months(spark: SparkSession, path: str, months: Sequence[date]) -> DataFrame:
+    """The rows of the given month partitions only; other months are never listed."""
+    commit = latest_commit(spark, path)
+    return read_stored(spark, commit).where(F.col(MONTH).isin(list(months))).drop(MONTH)
+
+
 def month_bounds(start: datetime, end: datetime) -> tuple[date, date]:
     """First and last month partitions that ``[start, end)`` touches."""
     last = end - timedelta(microseconds=1)
