@@ -20,8 +20,10 @@ from qastar import schemas
 from qastar.operators import number_rows, total_order
 from qastar.operators.core import union_all
 from qastar.plans import (
+    approx,
     checks,
     engagement,
+    graph,
     incremental,
     marts,
     quality,
@@ -517,3 +519,33 @@ def stream_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     source = _stream_source(spark, source_dir, "posts_answers")
     stream_jobs.stream_user_sessions(spark, source, f"{root}/sessions", f"{root}/_checkpoint")
     return store.read_table(spark, f"{root}/sessions")
+
+
+# Approximate aggregates ----------------------------------------------------------------
+def approx_active_users_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active users per month, within 5%."""
+    star = Star(spark, source_dir)
+    return approx.approx_active_users_per_month(star.fact_questions, star.fact_answers)
+
+
+def approx_response_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated quantiles of hours to first answer per creation year."""
+    return approx.approx_response_time_quantiles(answer_response_times(spark, source_dir))
+
+
+def approx_heavy_hitter_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tags carrying at least one percent of all bridge rows."""
+    return approx.approx_heavy_hitter_tags(Star(spark, source_dir).bridge_question_tags)
+
+
+# Graphs ------------------------------------------------------------------------------------
+def answerer_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of users over who answers whose questions."""
+    star = Star(spark, source_dir)
+    return graph.answerer_rank(star.fact_questions, star.fact_answers)
+
+
+def user_interaction_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected communities of users who answer each other's questions."""
+    star = Star(spark, source_dir)
+    return graph.user_interaction_components(star.fact_questions, star.fact_answers)
