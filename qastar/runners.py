@@ -30,6 +30,7 @@ from qastar.plans import (
     refresh,
     relations,
     response,
+    similarity,
     staging,
     trends,
 )
@@ -549,3 +550,9 @@ def user_interaction_components(spark: SparkSession, source_dir: str) -> DataFra
     """Connected communities of users who answer each other's questions."""
     star = Star(spark, source_dir)
     return graph.user_interaction_components(star.fact_questions, star.fact_answers)
+
+
+# Similarity ------------------------------------------------------------------------------
+def near_duplicate_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of staged questions whose titles are near copies (Jaccard at least 0.7)."""
+    return similarity.near_duplicate_questions(Star(spark, source_dir).stg_questions)
