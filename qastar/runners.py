@@ -25,6 +25,7 @@ from qastar.plans import (
     engagement,
     graph,
     incremental,
+    learning,
     marts,
     quality,
     refresh,
@@ -556,3 +557,21 @@ def user_interaction_components(spark: SparkSession, source_dir: str) -> DataFra
 def near_duplicate_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of staged questions whose titles are near copies (Jaccard at least 0.7)."""
     return similarity.near_duplicate_questions(Star(spark, source_dir).stg_questions)
+
+
+# Learning ----------------------------------------------------------------------------------
+def predict_accepted_answer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of an accepted answer for 2021-2022 questions, learned from older ones."""
+    star = Star(spark, source_dir)
+    return learning.predict_accepted_answer(star.fact_questions, star.stg_questions)
+
+
+def predict_question_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three suggested tags for each 2021-2022 question, learned from older questions."""
+    star = Star(spark, source_dir)
+    return learning.predict_question_tags(star.stg_questions, star.tagged_questions)
+
+
+def question_topic_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Topic of every staged question from the words of its title and body."""
+    return learning.question_topic_clusters(Star(spark, source_dir).stg_questions)
