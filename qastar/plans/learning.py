@@ -99,7 +99,10 @@ def question_words(stg_questions: DataFrame) -> DataFrame:
     text = F.concat_ws(
         " ", F.coalesce("title", F.lit("")), F.regexp_replace(F.coalesce("body", F.lit("")), "<[^>]*>", " ")
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
+    pieces = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    words = F.array_distinct(
+        F.filter(F.transform(pieces, lambda w: F.btrim(w, F.lit("."))), lambda w: w != F.lit(""))
+    )
     return stg_questions.select(F.col("id").alias("question_id"), F.explode(words).alias("word"))
 
 
@@ -108,10 +111,12 @@ def predict_question_tags(
 ) -> DataFrame:
     """Suggest ``k`` tags for each question created in 2021-2022 from its words.
 
-    Learned from questions created before 2021: a word votes for a tag by its
-    pointwise mutual information with that tag, over word-tag pairs seen on at
-    least ``min_support`` training questions. A question's score for a tag is
-    the sum of its words' votes, and the ``k`` best tags are suggested.
+    Learned from questions created before 2021: a word votes for a tag with
+    the share of training questions holding the word that carry the tag,
+    over word-tag pairs seen on at least ``min_support`` training questions.
+    A question's score for a tag is the sum of its words' votes. Tags whose
+    name the question mentions as a word come first, then the highest scores;
+    the ``k`` best tags are suggested.
     """
     created = F.col("creation_date")
     train_ids = stg_questions.where(created < utc_instant(TRAIN_BEFORE)).select(
@@ -124,36 +129,37 @@ def predict_question_tags(
         "question_id", "tag_id", "tag_name"
     )
     train_words = question_words(stg_questions.join(train_ids.withColumnRenamed("question_id", "id"), "id", "left_semi"))
-    total = train_ids.count()
     word_count = train_words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    tag_count = train_tags.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n_tag"))
     pairs = (
         train_words.join(train_tags, "question_id")
         .groupBy("word", "tag_id", "tag_name")
         .agg(F.count(F.lit(1)).alias("n_pair"))
         .where(F.col("n_pair") >= min_support)
     )
-    votes = (
-        pairs.join(word_count, "word")
-        .join(tag_count, "tag_id")
-        .select(
-            "word",
-            "tag_id",
-            "tag_name",
-            F.log(F.col("n_pair") * F.lit(float(max(total, 1))) / (F.col("n_word") * F.col("n_tag"))).alias("vote"),
-        )
-        .where(F.col("vote") > 0)
+    votes = pairs.join(word_count, "word").select(
+        "word", "tag_id", "tag_name", (F.col("n_pair") / F.col("n_word")).alias("vote")
+    )
+    known = tagged_questions.select("tag_id", "tag_name").distinct()
+    mentions = known.select(
+        F.col("tag_name").alias("word"), "tag_id", "tag_name",
+        F.lit(0.0).alias("vote"), F.lit(True).alias("mentioned"),
     )
+    evidence = votes.withColumn("mentioned", F.lit(False)).unionByName(mentions)
     scores = (
         question_words(new)
-        .join(votes, "word")
+        .join(evidence, "word")
         .groupBy("question_id", "tag_id", "tag_name")
-        .agg(F.sum("vote").alias("score"))
+        .agg(F.sum("vote").alias("score"), F.max("mentioned").alias("mentioned"))
     )
     ranked = top_per_group(
-        scores, ["question_id"], [F.col("score").desc(), F.col("tag_id").asc()], k
+        scores,
+        ["question_id"],
+        [F.col("mentioned").desc(), F.col("score").desc(), F.col("tag_id").asc()],
+        k,
+    )
+    return ranked.select(
+        "question_id", F.col("rank").cast("int").alias("rank"), "tag_id", "tag_name", "mentioned", "score"
     )
-    return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "tag_id", "tag_name", "score")
 
 
 def question_topic_clusters(
