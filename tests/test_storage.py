@@ -44,3 +44,40 @@ def test_clustered_files_are_sorted(spark):
     assert len(report) == 7
     assert report["all_files_sorted"].all()
     assert (report["files"] > 0).all()
+
+
+def test_time_range_scan_prunes_month_partitions(spark):
+    df = runners.scan_time_range(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(creation_month" in plan
+    assert "creation_month" not in df.columns
+    assert "(creation_month" in plan and "2014-03-01" in plan
+
+
+def test_failed_load_keeps_previous_raw_table(spark):
+    source = data_dir("sf0.001")
+    star_sources = {
+        name: spark.read.parquet(f"{source}/{name}.parquet") for name in refresh.SOURCES
+    }
+    from qastar.session import new_run_dir
+
+    warehouse = refresh.Warehouse(new_run_dir(spark, "test-failed-load"))
+    refresh.ingest(spark, star_sources, warehouse, "2023-02-01")
+    before = store.latest_commit(spark, warehouse.raw("posts_questions"))
+    # 2030 was never landed, so the load must fail and replace nothing.
+    with pytest.raises(landing.MissingSliceError):
+        refresh.load_raw(spark, warehouse, "2023-02-01", years=list(refresh.DEFAULT_YEARS) + [2030])
+    after = store.latest_commit(spark, warehouse.raw("posts_questions"))
+    assert after.version == before.version
+    assert store.read_table(spark, warehouse.raw("posts_questions")).count() == before.row_count
+
+
+def test_rerun_appends_nothing(spark):
+    source = data_dir("sf0.001")
+    sources = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in refresh.SOURCES}
+    from qastar.session import new_run_dir
+
+    warehouse = refresh.Warehouse(new_run_dir(spark, "test-rerun"))
+    first = refresh.full_refresh(spark, sources, warehouse, "2023-02-01").collect()
+    second = refresh.full_refresh(spark, sources, warehouse, "2023-02-01").collect()
+    assert sorted(first) == sorted(second)
