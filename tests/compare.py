@@ -20,6 +20,13 @@ def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
+def _integral(s: pd.Series) -> bool:
+    values = s.dropna().to_numpy(dtype=float)
+    return len(values) > 0 and bool(np.all(np.isfinite(values))) and bool(
+        np.all(values == np.round(values))
+    ) and bool(np.all(np.abs(values) < 2**53))
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for col in df.columns:
@@ -30,6 +37,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype("datetime64[us]").astype("string")
         elif s.dtype == object and len(s) and any(isinstance(v, (list, np.ndarray)) for v in s):
             s = s.map(lambda v: None if v is None else "|".join(map(str, list(v))))
+        elif pd.api.types.is_float_dtype(s) and _integral(s):
+            # A nullable integer column that pandas holds as float.
+            s = s.astype("Int64")
         elif pd.api.types.is_float_dtype(s):
             s = s.round(6)
         out[col] = s.astype("string") if not pd.api.types.is_float_dtype(s) else s
