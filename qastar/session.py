@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied to the session a job runs in. Timestamps are instants and
 # every calendar rule (year, month) is taken in UTC; Parquet timestamps are
@@ -61,3 +61,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared folder for one job run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{shared_dir(spark)}/qastar-runs/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the stored rows.
+
+    This cuts the lineage: a lost executor re-reads files instead of computing
+    the steps before them again.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
