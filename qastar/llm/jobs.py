@@ -44,8 +44,9 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = secrets.scan_secrets(scan_table(spark, source_dir, "documents"))
     text_of = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     base = F.filter("spans", lambda s: s["kind"] != "entropy")
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in ("assign", "access", "hex")
     ]
     return found.select(
