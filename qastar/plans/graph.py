@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qastar.operators.components import connected_components
 from qastar.plans.engagement import distinct_answers
 from qastar.session import shared_dir
 
@@ -22,7 +23,6 @@ DAMPING = 0.85
 # than the stated 1e-4 relative tolerance.
 RANK_TOLERANCE = 1e-6
 MAX_RANK_ITERATIONS = 500
-MAX_LABEL_ITERATIONS = 10_000
 
 
 def answer_edges(fact_questions: DataFrame, fact_answers: DataFrame) -> DataFrame:
@@ -92,43 +92,15 @@ def answerer_rank(fact_questions: DataFrame, fact_answers: DataFrame) -> DataFra
         ).first()[0]
         ranks = updated.drop("previous")
         if change is not None and change < RANK_TOLERANCE:
-            break
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+            return ranks.select(F.col("node").alias("user_id"), "rank")
+    raise RuntimeError(f"ranks did not settle within {MAX_RANK_ITERATIONS} rounds")
 
 
 def user_interaction_components(fact_questions: DataFrame, fact_answers: DataFrame) -> DataFrame:
     """Connected communities of users linked by answering each other's questions.
 
-    Every user starts with its own id as label and repeatedly takes the
-    smallest label among itself and its neighbours; when no label changes,
-    each label is the smallest user id of its component.
+    ``component_id`` is the smallest user id of the community.
     """
-    spark = fact_questions.sparkSession
-    shared_dir(spark)
     edges = answer_edges(fact_questions, fact_answers)
-    links = _checkpointed(
-        edges.select(F.col("asker").alias("src"), F.col("answerer").alias("dst"))
-        .union(edges.select(F.col("answerer").alias("src"), F.col("asker").alias("dst")))
-        .distinct()
-    )
-    labels = _checkpointed(
-        links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    )
-    for _ in range(MAX_LABEL_ITERATIONS):
-        offered = (
-            links.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offered"))
-        )
-        updated = _checkpointed(
-            labels.join(offered, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offered", F.col("label"))).alias("label"),
-                F.col("label").alias("previous"),
-            )
-        )
-        changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = updated.drop("previous")
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
+    found = connected_components(edges, "asker", "answerer")
+    return found.select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))

@@ -45,17 +45,17 @@ from qastar.streaming import jobs as stream_jobs
 # Staging ------------------------------------------------------------------
 def stg_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of every question created 2008-2022 (UTC)."""
-    return Star(spark, source_dir).stg_questions
+    return _stored_model(spark, source_dir, "stg_questions")
 
 
 def stg_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answers created 2008-2022 (UTC), unchanged and not deduplicated."""
-    return Star(spark, source_dir).stg_answers
+    return _stored_model(spark, source_dir, "stg_answers")
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current user snapshot, unchanged."""
-    return Star(spark, source_dir).stg_users
+    return _stored_model(spark, source_dir, "stg_users")
 
 
 def stg_tags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,27 +66,30 @@ def stg_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 # Marts --------------------------------------------------------------------
 def fact_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question fact with accepted-answer flag and whole days active."""
-    return Star(spark, source_dir).fact_questions
+    return _stored_model(spark, source_dir, "fact_questions")
 
 
 def fact_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer fact with community-owned flag; duplicates and orphans kept."""
-    return Star(spark, source_dir).fact_answers
+    return _stored_model(spark, source_dir, "fact_answers")
 
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """User dimension: current attributes of every staged user."""
-    return Star(spark, source_dir).dim_users
+    return _stored_model(spark, source_dir, "dim_users")
 
 
 def dim_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag dimension: id, name and the source's usage count."""
-    return Star(spark, source_dir).dim_tags
+    return _stored_model(spark, source_dir, "dim_tags")
 
 
 def bridge_question_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question-to-tag bridge: one row per tag token that names a known tag."""
-    return Star(spark, source_dir).bridge_question_tags
+    _, paths = _store_models(spark, source_dir, ["stg_questions", "dim_tags"])
+    bridge = marts.bridge_question_tags(*(store.read_table(spark, path) for path in paths.values()))
+    bridge.createOrReplaceTempView("bridge_question_tags")
+    return spark.table("bridge_question_tags")
 
 
 # Building blocks of the staging and the bridge ------------------------------
@@ -245,13 +248,16 @@ def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dropped_by_year_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Post rows outside the exported years, with the reason."""
+    """Post rows outside the exported years, with the reason, kept as a table of their own."""
     star = Star(spark, source_dir)
-    return checks.dropped_by_year_filter(
+    dropped = checks.dropped_by_year_filter(
         {name: star.source(name) for name in ("posts_questions", "posts_answers")},
         star.first_year,
         star.last_year,
     )
+    path = _warehouse(spark, "quarantine").quarantine
+    store.write_table(spark, dropped, path)
+    return store.read_table(spark, path)
 
 
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,6 +405,12 @@ def _store_models(spark: SparkSession, source_dir: str, names: list[str]) -> tup
     return warehouse, paths
 
 
+def _stored_model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A model stored in its own layout and read back."""
+    _, paths = _store_models(spark, source_dir, [name])
+    return store.read_table(spark, paths[name])
+
+
 def write_monthly_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per stored month partition of the five month-partitioned tables."""
     names = ["stg_questions", "stg_answers", "stg_users", "fact_questions", "fact_answers"]

@@ -5,11 +5,13 @@ A table lives in a folder::
     <table>/data/<version>/...          Parquet files of one full version
     <table>/_commits/                   Parquet log, one row per committed version
 
-A replacement writes a complete new version folder first and only then
-appends its commit row, so readers always see the last committed version
-whole: a job that fails part-way leaves the previous version current and its
-own partial folder unreferenced. Versions sort by creation time, and a reader
-takes the newest committed one. Nothing is ever deleted.
+A write fills a new folder first and only then appends its commit row, so
+readers always see the last committed version whole: a job that fails part-way
+leaves the previous version current and its own partial folder unreferenced.
+Rewriting some months writes only those; the commit row then names the older
+folders too, each with the months that newer ones have replaced. Versions sort
+by creation time, and a reader takes the newest committed one. Nothing is ever
+deleted.
 
 Month-partitioned tables carry a ``creation_month`` partition column (first
 day of the UTC month of ``creation_date``); readers drop it. Clustered tables
@@ -23,10 +25,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +45,18 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("monthly", T.BooleanType()),
         T.StructField("cluster", T.ArrayType(T.StringType())),
+        T.StructField("built_from", T.StringType()),
+        T.StructField(
+            "folders",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("version", T.StringType()),
+                        T.StructField("replaced", T.ArrayType(T.DateType())),
+                    ]
+                )
+            ),
+        ),
     ]
 )
 
@@ -61,10 +76,17 @@ class Commit:
     row_count: int
     schema: T.StructType
     layout: Layout
+    # The version of another table that this one was computed from, if recorded.
+    built_from: str | None = None
+    # (version, months that newer folders replace) of every folder with live rows.
+    folders: tuple[tuple[str, tuple[date | None, ...]], ...] = ()
 
     @property
     def data_path(self) -> str:
-        return f"{self.path}/data/{self.version}"
+        return self.folder_path(self.version)
+
+    def folder_path(self, version: str) -> str:
+        return f"{self.path}/data/{version}"
 
 
 class TableMissingError(LookupError):
@@ -87,16 +109,31 @@ def laid_out(df: DataFrame, layout: Layout) -> DataFrame:
     return df
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str, layout: Layout = Layout()) -> Commit:
-    """Store ``df`` as a new full version of the table at ``path`` and commit it."""
+def write_table(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    layout: Layout = Layout(),
+    built_from: str | None = None,
+) -> Commit:
+    """Store ``df`` as a new full version of the table at ``path`` and commit it.
+
+    A table without rows is stored like any other.
+    """
     version = _new_version()
-    data_path = f"{path}/data/{version}"
-    writer = laid_out(df, layout).write.mode("errorifexists")
-    if layout.monthly:
+    commit = Commit(
+        path, version, 0, T.StructType(df.schema.fields), layout, built_from, ((version, ()),)
+    )
+    return _write_folder(spark, df, commit)
+
+
+def _write_folder(spark: SparkSession, df: DataFrame, commit: Commit) -> Commit:
+    """Write ``df`` to the commit's own folder, count the live rows and commit."""
+    writer = laid_out(df, commit.layout).write.mode("errorifexists")
+    if commit.layout.monthly:
         writer = writer.partitionBy(MONTH)
-    writer.parquet(data_path)
-    row_count = spark.read.parquet(data_path).count()
-    commit = Commit(path, version, row_count, T.StructType(df.schema.fields), layout)
+    writer.parquet(commit.data_path)
+    commit = replace(commit, row_count=read_stored(spark, commit).count())
     _append_commit(spark, commit)
     return commit
 
@@ -111,6 +148,8 @@ def _append_commit(spark: SparkSession, commit: Commit) -> None:
                 commit.schema.json(),
                 commit.layout.monthly,
                 list(commit.layout.cluster),
+                commit.built_from,
+                [(version, list(replaced)) for version, replaced in commit.folders],
             )
         ],
         COMMIT_SCHEMA,
@@ -123,58 +162,57 @@ def replace_months(
     path: str,
     df: DataFrame,
     months: Sequence[date | None],
-    layout: Layout,
+    built_from: str | None = None,
 ) -> Commit:
     """Rewrite only the given month partitions of a month-partitioned table.
 
-    ``df`` holds the complete new rows of those months. Months with rows are
-    replaced by dynamic partition overwrite; listed months left without rows
-    are overwritten with a zero-row file. All other months keep their files.
-    A table that does not exist yet is written whole.
+    ``df`` holds the complete new rows of those months, none for a month that
+    is now empty. They go to a new folder; one commit row then switches readers
+    over, so a stop at any point leaves the table as it was. All other months
+    keep their files.
     """
-    try:
-        current = latest_commit(spark, path)
-    except TableMissingError:
-        return write_table(spark, df, path, layout)
+    current = latest_commit(spark, path)
     if not current.layout.monthly:
         raise ValueError(f"{path} is not partitioned by month")
-    laid = laid_out(df.select(*[f.name for f in current.schema.fields]), current.layout)
-    (
-        laid.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(current.data_path)
+    version = _new_version()
+    older = tuple(
+        (name, tuple(dict.fromkeys([*replaced, *months]))) for name, replaced in current.folders
+    )
+    commit = replace(
+        current, version=version, built_from=built_from, folders=(*older, (version, ()))
     )
-    written = {row[MONTH] for row in laid.select(MONTH).distinct().collect()}
-    empty = spark.createDataFrame([], current.schema)
-    for month in months:
-        if month not in written:
-            folder = "__HIVE_DEFAULT_PARTITION__" if month is None else str(month)
-            empty.write.mode("overwrite").parquet(f"{current.data_path}/{MONTH}={folder}")
-    updated = Commit(path, current.version, spark.read.parquet(current.data_path).count(),
-                     current.schema, current.layout)
-    _append_commit(spark, updated)
-    return updated
+    return _write_folder(spark, df.select(*current.schema.fieldNames()), commit)
 
 
 def latest_commit(spark: SparkSession, path: str) -> Commit:
     """The newest committed version of the table at ``path``."""
+    return _commit(spark, path, F.lit(True))
+
+
+def commit_of(spark: SparkSession, path: str, version: str) -> Commit:
+    """An earlier committed version of a table."""
+    return _commit(spark, path, F.col("version") == version)
+
+
+def _commit(spark: SparkSession, path: str, condition: Column) -> Commit:
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits")
-        rows = (
-            log.orderBy(F.col("version").desc(), F.col("committed_at").desc())
-            .limit(1)
-            .collect()
-        )
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits").where(condition)
+        row = log.orderBy(F.col("version").desc()).first()
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             raise TableMissingError(path) from error
         raise
-    if not rows:
+    if row is None:
         raise TableMissingError(path)
-    row = rows[0]
-    schema = T.StructType.fromJson(json.loads(row["schema_json"]))
-    return Commit(path, row["version"], row["row_count"], schema, Layout(row["monthly"], tuple(row["cluster"])))
+    return Commit(
+        path,
+        row["version"],
+        row["row_count"],
+        T.StructType.fromJson(json.loads(row["schema_json"])),
+        Layout(row["monthly"], tuple(row["cluster"])),
+        row["built_from"],
+        tuple((folder["version"], tuple(folder["replaced"])) for folder in row["folders"]),
+    )
 
 
 def _stored_schema(commit: Commit) -> T.StructType:
@@ -185,11 +223,20 @@ def _stored_schema(commit: Commit) -> T.StructType:
 
 def read_stored(spark: SparkSession, commit: Commit) -> DataFrame:
     """All rows of a committed version, with the month column when there is one."""
-    return (
-        spark.read.schema(_stored_schema(commit))
-        .option("basePath", commit.data_path)
-        .parquet(commit.data_path)
-    )
+    parts = []
+    for version, replaced in commit.folders:
+        folder = commit.folder_path(version)
+        part = spark.read.schema(_stored_schema(commit)).option("basePath", folder).parquet(folder)
+        if replaced:
+            part = part.where(~in_months(F.col(MONTH), replaced))
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def in_months(month: Column, months: Sequence[date | None]) -> Column:
+    """Whether a month is among ``months``, where None stands for the NULL month."""
+    known = F.coalesce(month.isin([m for m in months if m is not None]), F.lit(False))
+    return known | month.isNull() if None in months else known
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -239,20 +286,19 @@ def month_counts(spark: SparkSession, path: str, table_name: str) -> DataFrame:
 def file_order_report(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     """Number of data files and whether every file ascends by the cluster columns.
 
-    Rows are compared with their predecessor inside the same file split, in read
-    order; a file is sorted when no row is smaller than the one before it,
-    NULLs counting as smallest, which is how the writer sorts them.
+    Every row is compared with the one before it in its file, also where a file
+    is read in several splits; NULLs count as smallest, which is how the writer
+    sorts them.
     """
     commit = latest_commit(spark, path)
     keys = list(commit.layout.cluster)
     stored = read_stored(spark, commit)
     rows = stored.select(
-        F.input_file_name().alias("file"),
-        F.spark_partition_id().alias("split"),
-        F.monotonically_increasing_id().alias("pos"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("pos"),
         F.struct(*keys).alias("key"),
     )
-    in_file = Window.partitionBy("file", "split").orderBy("pos")
+    in_file = Window.partitionBy("file").orderBy("pos")
     checked = rows.withColumn("previous", F.lag("key").over(in_file)).withColumn(
         "out_of_order", F.col("previous").isNotNull() & (F.col("key") < F.col("previous"))
     )

@@ -200,8 +200,7 @@ def _counted_staging(spark: SparkSession, counts_path: str, stg_path: str) -> Da
     row = counts.select(SOURCE_VERSION).limit(1).collect()
     if not row:
         return None
-    commit = store.latest_commit(spark, stg_path)
-    version = store.Commit(stg_path, row[0][SOURCE_VERSION], 0, commit.schema, commit.layout)
+    version = store.commit_of(spark, stg_path, row[0][SOURCE_VERSION])
     return store.read_stored(spark, version).drop(MONTH)
 
 
