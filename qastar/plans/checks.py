@@ -189,3 +189,16 @@ def validate_source_schemas(
             "missing declared columns: " + ", ".join(f"{r[0]}.{r[1]}" for r in missing)
         )
     return spark.createDataFrame(rows, SCHEMA_REPORT)
+
+
+def unmatched_tag_tokens(question_tag_tokens: DataFrame, dim_tags: DataFrame) -> DataFrame:
+    """Distinct tag tokens that name no known tag, with their rows and questions.
+
+    Tokens are counted before the lookup, so each distinct token is looked up once.
+    """
+    counted = question_tag_tokens.groupBy("token", "question_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.groupBy("token").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("questions")
+    )
+    known = dim_tags.select(F.col("tag_name").alias("token"))
+    return counted.join(known, "token", "left_anti").select("token", "occurrences", "questions")

@@ -12,9 +12,11 @@ from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
+    IDF,
+    HashingTF,
+    Normalizer,
     RegexTokenizer,
     StandardScaler,
     StopWordsRemover,
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from qastar.functions import split_literal, trim_whitespace, utc_instant
 from qastar.operators import top_per_group
+from qastar.session import stored
 
 TRAIN_BEFORE = datetime(2021, 1, 1, tzinfo=timezone.utc)
 SCORE_UNTIL = datetime(2023, 1, 1, tzinfo=timezone.utc)
@@ -163,12 +166,13 @@ def predict_question_tags(
 
 
 def question_topic_clusters(
-    stg_questions: DataFrame, topics: int = 12, vocabulary: int = 5000, terms: int = 8
+    stg_questions: DataFrame, topics: int = 12, terms: int = 8
 ) -> DataFrame:
-    """Topic of each question from the words of its title and body (LDA).
+    """Topic of each question from the words of its title and body.
 
-    Output: question_id, topic (the most likely one), its probability, and the
-    topic's most weighted terms.
+    Bisecting k-means over all questions, on hashed words weighted by inverse
+    document frequency, so no word is left out. Output: question_id, topic and
+    the topic's most telling words: those on many of its questions and few others.
     """
     text = stg_questions.select(
         F.col("id").alias("question_id"),
@@ -180,27 +184,35 @@ def question_topic_clusters(
     )
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}+#]+", minTokenLength=2),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}+#]+"),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=3),
-            LDA(k=topics, maxIter=20, seed=SEED, featuresCol="counts", optimizer="online"),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 14, binary=True),
+            IDF(inputCol="counts", outputCol="weighted"),
+            Normalizer(inputCol="weighted", outputCol="features"),
+            BisectingKMeans(k=topics, seed=SEED, distanceMeasure="cosine"),
         ]
     )
-    model = pipeline.fit(text)
-    vocab = model.stages[2].vocabulary
-    described = model.stages[3].describeTopics(terms).collect()
-    topic_terms = text.sparkSession.createDataFrame(
-        [(row["topic"], [vocab[i] for i in row["termIndices"]]) for row in described],
-        "topic int, topic_terms array<string>",
-    )
-    scored = model.transform(text).select(
-        "question_id", vector_to_array("topicDistribution").alias("dist")
-    )
-    best = scored.select(
-        "question_id",
-        F.array_position("dist", F.array_max("dist")).cast("int").alias("position"),
-        F.array_max("dist").alias("probability"),
-    ).select("question_id", (F.col("position") - 1).alias("topic"), "probability")
-    return best.join(F.broadcast(topic_terms), "topic").select(
-        "question_id", "topic", "probability", "topic_terms"
+    grouped = stored(
+        pipeline.fit(text).transform(text).select(
+            "question_id", F.col("prediction").alias("topic"), "words"
+        ),
+        "topics",
+    )
+    on_topic = grouped.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy(
+        "topic", "word"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    overall = on_topic.groupBy("word").agg(F.sum("n").alias("total"))
+    telling = top_per_group(
+        on_topic.join(overall, "word"),
+        ["topic"],
+        [(F.col("n") * F.col("n") / F.col("total")).desc(), F.col("word").asc()],
+        terms,
+    )
+    # At most ``topics`` rows.
+    named = telling.groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda t: t["word"])
+        .alias("topic_terms")
+    )
+    return grouped.join(F.broadcast(named), "topic", "left").select(
+        "question_id", "topic", F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qastar.functions import utc_year
+from qastar.functions import hours_between, utc_month, utc_year
 
 
 def tag_quality(tagged_questions: DataFrame) -> DataFrame:
@@ -39,3 +39,13 @@ def question_quality_by_year(fact_questions: DataFrame) -> DataFrame:
         .select(F.col("year").cast("int").alias("year"), "questions", "accepted",
                 "acceptance_rate", "avg_score", "median_score", "avg_views")
     )
+
+
+def question_edit_lag(stg_questions: DataFrame) -> DataFrame:
+    """Per UTC creation month: median hours from creation to last edit of edited questions."""
+    lag = hours_between("last_edit_date", "creation_date")
+    return stg_questions.groupBy(utc_month("creation_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count("last_edit_date").alias("edited"),
+        F.median(lag).alias("median_hours_to_last_edit"),
+    )

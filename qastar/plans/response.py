@@ -7,10 +7,10 @@ aggregation and the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qastar.functions import hours_between, utc_month
+from qastar.functions import hours_between, utc_month, utc_year
 from qastar.operators import top_per_group
 from qastar.plans.engagement import answers_with_acceptance, distinct_answers
 
@@ -70,6 +70,33 @@ def tag_response_times(
     )
 
 
+def tag_answer_latency_trend(
+    tagged_questions: DataFrame, answer_response_times: DataFrame
+) -> DataFrame:
+    """Per tag and UTC year: median hours to the first answer, beside the year before's."""
+    times = answer_response_times.select("question_id", "hours_to_first_answer")
+    yearly = (
+        tagged_questions.select("question_id", "tag_id", "tag_name", utc_year("creation_date").alias("year"))
+        .join(times, "question_id", "left")
+        .groupBy("tag_id", "tag_name", "year")
+        .agg(
+            F.count(F.lit(1)).alias("questions"),
+            F.count("hours_to_first_answer").alias("answered"),
+            F.median("hours_to_first_answer").alias("median_hours_to_first_answer"),
+        )
+    )
+    before = F.lag(F.struct("year", "median_hours_to_first_answer")).over(
+        Window.partitionBy("tag_id").orderBy("year")
+    )
+    return yearly.withColumn("before", before).select(
+        "tag_id", "tag_name", F.col("year").cast("int").alias("year"), "questions", "answered",
+        "median_hours_to_first_answer",
+        F.when(
+            F.col("before.year") == F.col("year") - 1, F.col("before.median_hours_to_first_answer")
+        ).alias("prior_median_hours"),
+    )
+
+
 def accepted_answer_details(fact_questions: DataFrame, fact_answers: DataFrame) -> DataFrame:
     """Per question whose accepted answer exists: its author, score, hours, self-answer."""
     questions = fact_questions.where(F.col("accepted_answer_id").isNotNull()).select(

@@ -268,6 +268,25 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unmatched_tag_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag tokens on staged questions that the bridge drops because no tag has that name."""
+    star = Star(spark, source_dir)
+    return checks.unmatched_tag_tokens(star.question_tag_tokens, star.dim_tags)
+
+
+def question_edit_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median hours from creation to last edit, per creation month."""
+    return quality.question_edit_lag(Star(spark, source_dir).stg_questions)
+
+
+def tag_answer_latency_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which technologies get slower answers over time."""
+    star = Star(spark, source_dir)
+    return response.tag_answer_latency_trend(
+        star.tagged_questions, answer_response_times(spark, source_dir)
+    )
+
+
 # Landing, raw loads and the refresh -------------------------------------------------
 RUN_DATE = "2023-02-01"
 PREVIOUS_SNAPSHOT = "2023-01-01"

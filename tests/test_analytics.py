@@ -13,6 +13,9 @@ QUERIES = [
     "top_tags_per_year",
     "tag_cooccurrence",
     "tag_quality",
+    "unmatched_tag_tokens",
+    "question_edit_lag",
+    "tag_answer_latency_trend",
     "question_quality_by_year",
     "user_engagement",
     "user_monthly_activity",

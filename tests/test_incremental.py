@@ -60,3 +60,23 @@ def test_changed_months_refresh_keeps_untouched_months(spark):
     full = raw.where((half == 0) | ((half == 1) & (F.year("creation_date") == 2012)))
     from qastar.plans import marts, staging
     assert_same_rows(store.read_table(spark, fact), marts.fact_questions(staging.stg_questions(full)).toPandas())
+
+
+def test_stopped_refresh_and_corrected_snapshot(spark):
+    """A delivery merged without its fact refresh is caught up; an empty one is harmless."""
+    raw = Star(spark, data_dir("odd")).raw_questions
+    root = new_run_dir(spark, "test-stop")
+    stg, fact = f"{root}/stg", f"{root}/fact"
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    incremental.refresh_changed_months(spark, stg, fact, raw.where(F.lit(False)))
+    incremental.refresh_changed_months(spark, stg, fact, raw.where(half == 0))
+    incremental.upsert_stg_questions(spark, stg, raw.where(half == 1))  # stops before the fact
+    incremental.refresh_changed_months(spark, stg, fact, raw.where(half == 1))
+    expected = duckdb_result(data_dir("odd"), reference_sql("fact_questions"))
+    assert_same_rows(store.read_table(spark, fact), expected)
+    users = Star(spark, data_dir("odd")).source("users")
+    path = f"{root}/users"
+    fixed = users.withColumn("reputation", F.lit(7).cast("long"))
+    incremental.upsert_dim_users(spark, path, [("2023-02-01", users)])
+    incremental.upsert_dim_users(spark, path, [("2023-02-01", fixed)])
+    assert store.read_table(spark, path).where("reputation != 7").count() == 0

@@ -51,3 +51,5 @@ def test_every_question_gets_one_topic(spark):
     assert topics.count() == stg.count()
     assert topics.select("question_id").distinct().count() == stg.count()
     assert topics.where(F.size("topic_terms") == 0).count() == 0
+    largest = topics.groupBy("topic").count().agg(F.max("count")).first()[0]
+    assert largest < stg.count() / 2
