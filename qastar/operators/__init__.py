@@ -1,5 +1,6 @@
 """Relational operators reused by the models: projection, renaming, latest row
-per key, delimited-list unnest, top-k per group and size-checked broadcast."""
+per key, delimited-list unnest, top-k per group, exact medians and size-checked
+broadcast."""
 
 from qastar.operators.core import (
     checked_broadcast,
@@ -13,6 +14,7 @@ from qastar.operators.core import (
     total_order,
     top_per_group,
 )
+from qastar.operators.medians import with_median
 
 __all__ = [
     "checked_broadcast",
@@ -25,4 +27,5 @@ __all__ = [
     "sort_key",
     "total_order",
     "top_per_group",
+    "with_median",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qastar.functions import utc_month
+from qastar.plans.staging import FIRST_YEAR, LAST_YEAR
 
 
 def distinct_answers(fact_answers: DataFrame) -> DataFrame:
@@ -120,3 +121,35 @@ def active_users_per_month(fact_questions: DataFrame, fact_answers: DataFrame) -
         F.sum("asked").alias("askers"),
         F.sum("answered").alias("answerers"),
     )
+
+
+def user_retention_cohorts(
+    dim_users: DataFrame, fact_questions: DataFrame, fact_answers: DataFrame
+) -> DataFrame:
+    """Per join month and later month: the cohort's users, and how many post again then.
+
+    Users post again in every month with a post of theirs but their first one.
+    A month in which nobody of a cohort does has a row as well.
+    """
+    joined = dim_users.select("user_id", utc_month("creation_date").alias("join_month")).where(
+        F.col("join_month").isNotNull()
+    )
+    active = user_monthly_activity(fact_questions, fact_answers).select("user_id", "month")
+    first = active.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    returning = (
+        active.join(first, "user_id").where(F.col("month") > F.col("first_month"))
+        .join(joined, "user_id")
+        .groupBy("join_month", "month").agg(F.count(F.lit(1)).alias("returning_users"))
+    )
+    start = F.greatest(F.add_months("join_month", 1), F.lit(f"{FIRST_YEAR}-01-01").cast("date"))
+    end = F.lit(f"{LAST_YEAR}-12-01").cast("date")
+    cohorts = (
+        joined.groupBy("join_month").agg(F.count(F.lit(1)).alias("users"))
+        .withColumn("start", start).where(F.col("start") <= end)
+        .select("join_month", "users", F.explode(F.sequence("start", end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    )
+    counted = F.coalesce("returning_users", F.lit(0))
+    return cohorts.join(returning, ["join_month", "month"], "left").select(
+        "join_month", "month", "users", counted.alias("returning_users"),
+        (counted / F.col("users")).alias("share"),
+    )

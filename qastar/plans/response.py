@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qastar.functions import hours_between, utc_month, utc_year
-from qastar.operators import top_per_group
+from qastar.operators import top_per_group, with_median
 from qastar.plans.engagement import answers_with_acceptance, distinct_answers
+from qastar.session import stored
 
 
 def answer_response_times(fact_questions: DataFrame, fact_answers: DataFrame) -> DataFrame:
@@ -44,30 +45,41 @@ def answer_response_times(fact_questions: DataFrame, fact_answers: DataFrame) ->
 
 def monthly_response_time_median(answer_response_times: DataFrame) -> DataFrame:
     """Per UTC creation month: share answered and exact median hours to first answer."""
-    answered = F.count("first_answer_date")
-    return answer_response_times.groupBy(utc_month("creation_date").alias("month")).agg(
+    rows = stored(
+        answer_response_times.select(utc_month("creation_date").alias("month"), "hours_to_first_answer"),
+        "response-times",
+    )
+    answered = F.count("hours_to_first_answer")
+    summary = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("questions"),
         answered.alias("answered"),
         (answered / F.count(F.lit(1))).alias("answer_rate"),
-        F.median("hours_to_first_answer").alias("median_hours_to_first_answer"),
     )
+    return with_median(summary, rows, ["month"], "hours_to_first_answer", "median_hours_to_first_answer")
 
 
 def tag_response_times(
     tagged_questions: DataFrame, answer_response_times: DataFrame
 ) -> DataFrame:
     """Per tag: questions, answered, median hours to first answer, share within a day."""
-    times = answer_response_times.select("question_id", "first_answer_date", "hours_to_first_answer")
-    joined = tagged_questions.select("question_id", "tag_id", "tag_name").join(
-        times, "question_id", "left"
+    times = answer_response_times.select("question_id", "hours_to_first_answer")
+    rows = stored(
+        tagged_questions.select("question_id", "tag_id", "tag_name")
+        .join(times, "question_id", "left")
+        .drop("question_id"),
+        "response-times",
     )
     within_day = F.coalesce(F.col("hours_to_first_answer") <= 24, F.lit(False)).cast("long")
-    return joined.groupBy("tag_id", "tag_name").agg(
+    summary = rows.groupBy("tag_id", "tag_name").agg(
         F.count(F.lit(1)).alias("questions"),
-        F.count("first_answer_date").alias("answered"),
-        F.median("hours_to_first_answer").alias("median_hours_to_first_answer"),
+        F.count("hours_to_first_answer").alias("answered"),
         (F.sum(within_day) / F.count(F.lit(1))).alias("share_within_day"),
     )
+    return with_median(
+        summary, rows, ["tag_id"], "hours_to_first_answer", "median_hours_to_first_answer"
+    ).select(
+        "tag_id", "tag_name", "questions", "answered", "median_hours_to_first_answer", "share_within_day"
+    )
 
 
 def tag_answer_latency_trend(
@@ -75,15 +87,17 @@ def tag_answer_latency_trend(
 ) -> DataFrame:
     """Per tag and UTC year: median hours to the first answer, beside the year before's."""
     times = answer_response_times.select("question_id", "hours_to_first_answer")
-    yearly = (
+    rows = stored(
         tagged_questions.select("question_id", "tag_id", "tag_name", utc_year("creation_date").alias("year"))
         .join(times, "question_id", "left")
-        .groupBy("tag_id", "tag_name", "year")
-        .agg(
-            F.count(F.lit(1)).alias("questions"),
-            F.count("hours_to_first_answer").alias("answered"),
-            F.median("hours_to_first_answer").alias("median_hours_to_first_answer"),
-        )
+        .drop("question_id"),
+        "response-times",
+    )
+    summary = rows.groupBy("tag_id", "tag_name", "year").agg(
+        F.count(F.lit(1)).alias("questions"), F.count("hours_to_first_answer").alias("answered")
+    )
+    yearly = with_median(
+        summary, rows, ["tag_id", "year"], "hours_to_first_answer", "median_hours_to_first_answer"
     )
     before = F.lag(F.struct("year", "median_hours_to_first_answer")).over(
         Window.partitionBy("tag_id").orderBy("year")

@@ -163,6 +163,12 @@ def active_users_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.active_users_per_month(star.fact_questions, star.fact_answers)
 
 
+def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per join month, the share of users who post again in each later month."""
+    star = Star(spark, source_dir)
+    return engagement.user_retention_cohorts(star.dim_users, star.fact_questions, star.fact_answers)
+
+
 # Joins across the star -----------------------------------------------------------
 def answers_with_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staged answer with its question's attributes."""

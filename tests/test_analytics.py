@@ -1,8 +1,12 @@
 """Analytics, join and data-quality queries against their reference SQL."""
 
+import random
+import statistics
+
 import pytest
 
 from qastar import runners
+from qastar.operators import with_median
 from qastar.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
@@ -21,6 +25,7 @@ QUERIES = [
     "user_monthly_activity",
     "monthly_post_volume",
     "active_users_per_month",
+    "user_retention_cohorts",
     "answers_with_questions",
     "questions_with_owners",
     "answer_response_times",
@@ -49,3 +54,15 @@ def test_schema_validation_reports_every_declared_column(spark):
     report = runners.validate_source_schemas(spark, data_dir("sf0.001")).toPandas()
     assert len(report) == 58
     assert set(report["status"]) == {"ok"}
+
+
+def test_medians_by_rank_selection(spark):
+    rng = random.Random(3)
+    rows = [("hot", rng.randrange(50)) for _ in range(3001)] + [(None, v) for v in (1, 2, 8, 9)]
+    rows += [("one", 5), ("one", None), ("none", None), ("two", -1), ("two", 4)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    found = with_median(df.select("g").distinct(), df, ["g"], "v", "median").collect()
+    for g, median in found:
+        values = [v for key, v in rows if key == g and v is not None]
+        assert median == (statistics.median(values) if values else None)
+    assert len(found) == 5
