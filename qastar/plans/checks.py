@@ -152,6 +152,9 @@ SCHEMA_REPORT = T.StructType(
 )
 
 
+SLICE_REPORT = T.StructType([T.StructField("slice", T.StringType()), *SCHEMA_REPORT.fields])
+
+
 def schema_report(table: str, found: T.StructType, declared: T.StructType) -> list[tuple]:
     """Rows comparing a found schema with the declared one, by exact column name."""
     found_types = {f.name: f.dataType.simpleString() for f in found.fields}
@@ -191,6 +194,29 @@ def validate_source_schemas(
     return spark.createDataFrame(rows, SCHEMA_REPORT)
 
 
+class ColumnTypeError(ValueError):
+    """A declared column has another type than declared."""
+
+
+def check_slices(table: str, slices: Mapping[object, T.StructType]) -> list[tuple]:
+    """Compare every landed slice of a source with the declared schema, before loading.
+
+    A declared column that any slice lacks raises ``MissingColumnError``, one of
+    another type ``ColumnTypeError``. Returns the extra columns, which staging
+    drops, as rows of ``SLICE_REPORT``.
+    """
+    rows = [
+        (str(name), *row)
+        for name, schema in slices.items()
+        for row in schema_report(table, schema, schemas.DECLARED[table])
+    ]
+    for status, error in (("missing", MissingColumnError), ("type_mismatch", ColumnTypeError)):
+        bad = [f"{r[1]}.{r[2]} in slice {r[0]}" for r in rows if r[5] == status]
+        if bad:
+            raise error(f"{status} declared columns: " + ", ".join(bad))
+    return [row for row in rows if row[5] == "extra"]
+
+
 def unmatched_tag_tokens(question_tag_tokens: DataFrame, dim_tags: DataFrame) -> DataFrame:
     """Distinct tag tokens that name no known tag, with their rows and questions.
 

@@ -6,6 +6,7 @@ A warehouse is one root folder::
     landing/<source>/year=YYYY | snapshot_date=YYYY-MM-DD
     raw/<source>, staging/<stg_*>, marts/<table>    versioned tables (sources.store)
     quarantine/dropped_by_year_filter               post rows the export leaves out
+    quarantine/extra_columns                        landed columns that are not declared
     _runs/                                          step log of the refreshes
 
 Each step reads only what the step before it stored. Every table replacement
@@ -89,6 +90,10 @@ class Warehouse:
     def quarantine(self) -> str:
         return self.table("quarantine", "dropped_by_year_filter")
 
+    @property
+    def extra_columns(self) -> str:
+        return self.table("quarantine", "extra_columns")
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/_runs"
@@ -127,14 +132,22 @@ def load_raw(
 ) -> dict[str, store.Commit]:
     """Replace the four raw tables from exactly the landed slices.
 
-    Every source is read and its schema checked before any table is
-    replaced: a missing slice or a missing declared column fails the step and
-    leaves all raw tables as they were.
+    The schema of every slice is checked before any table is replaced: a
+    missing slice, or a declared column that is missing or of another type in
+    any slice, fails the step and leaves all raw tables as they were. Columns
+    that are not declared are listed in the ``extra_columns`` table.
     """
+    slices = {
+        name: landing.slice_schemas(spark, warehouse.landing(name), years) for name in POST_SOURCES
+    }
     frames = {name: landing.load_years(spark, warehouse.landing(name), years) for name in POST_SOURCES}
     for name in SNAPSHOT_SOURCES:
         frames[name] = landing.load_snapshot(spark, warehouse.landing(name), ds)
-    checks.validate_source_schemas(spark, frames)
+        slices[name] = {ds: frames[name].schema}
+    extra = [row for name in SOURCES for row in checks.check_slices(name, slices[name])]
+    store.write_table(
+        spark, spark.createDataFrame(extra, checks.SLICE_REPORT).coalesce(1), warehouse.extra_columns
+    )
     return {name: store.write_table(spark, frames[name], warehouse.raw(name)) for name in SOURCES}
 
 
@@ -192,16 +205,21 @@ def _log(spark: SparkSession, warehouse: Warehouse, ds: date | str, step: str) -
 
 
 def _steps_done_since_start(spark: SparkSession, warehouse: Warehouse, ds: date | str) -> list[str]:
+    """Steps of the newest run, if it is one for ``ds``.
+
+    Any later run has replaced tables that the steps of ``ds`` had stored, so
+    then none of them counts.
+    """
     try:
         log = spark.read.schema(RUN_LOG_SCHEMA).parquet(warehouse.run_log)
-        entries = log.where(F.col("ds") == str(ds)).orderBy("logged_at").collect()
+        entries = log.orderBy("logged_at").collect()
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return []
         raise
     done: list[str] = []
     for entry in entries:
-        if entry["step"] == "start":
+        if entry["step"] == "start" or entry["ds"] != str(ds):
             done = []
         else:
             done.append(entry["step"])
@@ -222,6 +240,7 @@ def ingest(
 ) -> DataFrame:
     """Land the four sources, then replace the raw tables from exactly those files."""
     configure(spark)
+    _log(spark, warehouse, ds, "start")
     land_sources(spark, sources, warehouse, ds, years)
     commits = load_raw(spark, warehouse, ds, years)
     return spark.createDataFrame(_commit_counts(commits), COUNTS_SCHEMA)
@@ -293,8 +312,8 @@ def resume_refresh(
 ) -> DataFrame:
     """Finish an interrupted refresh of ``ds``: rerun the failed step and all later ones.
 
-    Steps are taken from the run log since the last start for ``ds``; with no
-    started run, this is a full refresh.
+    Steps are taken from the run log since the last start. If that was not for
+    ``ds``, or no run was started, this is a full refresh.
     """
     configure(spark)
     done = _steps_done_since_start(spark, warehouse, ds)

@@ -345,8 +345,10 @@ def _load_posts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     star = Star(spark, source_dir)
     warehouse = _warehouse(spark, f"load-{name}")
     landing.export_by_year(star.source(name), warehouse.landing(name), refresh.DEFAULT_YEARS)
+    checks.check_slices(
+        name, landing.slice_schemas(spark, warehouse.landing(name), refresh.DEFAULT_YEARS)
+    )
     loaded = landing.load_years(spark, warehouse.landing(name), refresh.DEFAULT_YEARS)
-    checks.validate_source_schemas(spark, {**_sources(star), name: loaded})
     store.write_table(spark, loaded, warehouse.raw(name))
     return store.read_table(spark, warehouse.raw(name))
 

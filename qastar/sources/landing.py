@@ -87,14 +87,25 @@ def _read_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise
 
 
+def slice_schemas(spark: SparkSession, path: str, years: Sequence[int]) -> dict[int, T.StructType]:
+    """The schema of each requested year directory; a missing one raises ``MissingSliceError``."""
+    return {y: _read_existing(spark, [year_dir(path, y)]).schema for y in sorted(set(years))}
+
+
 def load_years(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:
     """Exactly the requested year directories as one table.
 
     Leaf directories are read directly, so no ``year`` column is added, other
     year directories (a stray ``year=2030``) are never listed, duplicates stay,
-    and a requested year that was never landed raises ``MissingSliceError``.
+    and a requested year that was never landed raises ``MissingSliceError``. A
+    column that only some years have is NULL in the others; ``checks.check_slices``
+    tells beforehand whether a declared one is missing.
     """
-    return _read_existing(spark, [year_dir(path, y) for y in sorted(set(years))])
+    schemas = slice_schemas(spark, path, years)
+    fields = {field.name: field for schema in schemas.values() for field in schema.fields}
+    return spark.read.schema(T.StructType(list(fields.values()))).parquet(
+        *[year_dir(path, y) for y in schemas]
+    )
 
 
 def load_snapshot(spark: SparkSession, path: str, ds: date | str) -> DataFrame:

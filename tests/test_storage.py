@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from qastar import runners
-from qastar.plans import refresh
+from qastar.plans import checks, refresh
 from qastar.reference_sql import reference_sql
+from qastar.session import new_run_dir
 from qastar.sources import landing, store
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
@@ -60,8 +61,6 @@ def test_failed_load_keeps_previous_raw_table(spark):
     star_sources = {
         name: spark.read.parquet(f"{source}/{name}.parquet") for name in refresh.SOURCES
     }
-    from qastar.session import new_run_dir
-
     warehouse = refresh.Warehouse(new_run_dir(spark, "test-failed-load"))
     refresh.ingest(spark, star_sources, warehouse, "2023-02-01")
     before = store.latest_commit(spark, warehouse.raw("posts_questions"))
@@ -76,9 +75,44 @@ def test_failed_load_keeps_previous_raw_table(spark):
 def test_rerun_appends_nothing(spark):
     source = data_dir("sf0.001")
     sources = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in refresh.SOURCES}
-    from qastar.session import new_run_dir
-
     warehouse = refresh.Warehouse(new_run_dir(spark, "test-rerun"))
     first = refresh.full_refresh(spark, sources, warehouse, "2023-02-01").collect()
     second = refresh.full_refresh(spark, sources, warehouse, "2023-02-01").collect()
     assert sorted(first) == sorted(second)
+
+
+def _all_sources(spark):
+    source = data_dir("odd")
+    return {name: spark.read.parquet(f"{source}/{name}.parquet") for name in refresh.SOURCES}
+
+
+def test_every_year_slice_is_checked_before_loading(spark):
+    warehouse = refresh.Warehouse(new_run_dir(spark, "test-slices"))
+    years = [2013, 2014]
+    refresh.ingest(spark, _all_sources(spark), warehouse, "2023-02-01", years)
+    before = store.latest_commit(spark, warehouse.raw("posts_questions")).version
+    path = landing.year_dir(warehouse.landing("posts_questions"), 2014)
+    good = store.read_table(spark, warehouse.raw("posts_questions")).where(F.year("creation_date") == 2014)
+    for broken, error in (
+        (good.drop("tags"), checks.MissingColumnError),
+        (good.withColumn("score", F.col("score").cast("string")), checks.ColumnTypeError),
+    ):
+        broken.write.mode("overwrite").parquet(path)
+        with pytest.raises(error):
+            refresh.load_raw(spark, warehouse, "2023-02-01", years)
+        assert store.latest_commit(spark, warehouse.raw("posts_questions")).version == before
+    good.withColumn("mood", F.lit("calm")).write.mode("overwrite").parquet(path)
+    refresh.load_raw(spark, warehouse, "2023-02-01", years)
+    assert [(r["slice"], r["column_name"]) for r in store.read_table(spark, warehouse.extra_columns).collect()] == [
+        ("2014", "mood")
+    ]
+
+
+def test_resume_after_another_date_was_loaded(spark):
+    sources, years = _all_sources(spark), [2013, 2014]
+    fewer = {**sources, "users": sources["users"].limit(5)}
+    warehouse = refresh.Warehouse(new_run_dir(spark, "test-resume"))
+    expected = refresh.full_refresh(spark, fewer, warehouse, "2023-02-01", years).collect()
+    refresh.ingest(spark, sources, warehouse, "2023-03-01", years)
+    resumed = refresh.resume_refresh(spark, fewer, warehouse, "2023-02-01", years).collect()
+    assert sorted(resumed) == sorted(expected)
