@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import BisectingKMeans
@@ -37,6 +39,12 @@ SEED = 7
 # Words of titles and bodies: runs of letters, digits and the characters tag
 # names use ('+', '#', '.', '-'), lower-cased.
 WORD_PATTERN = r"[\p{L}\p{N}+#.\-]+"
+# Questions without the tag that every word's vote counts besides its own, so that
+# a word seen once or twice weighs little.
+VOTE_PRIOR = 5
+# Numbers that words are hashed to, and the tags and questions scored together.
+WORD_FEATURES = 1 << 16
+TAG_BLOCK, QUESTION_SLICE = 128, 20_000
 
 
 def question_features(fact_questions: DataFrame, stg_questions: DataFrame) -> DataFrame:
@@ -98,7 +106,10 @@ def predict_accepted_answer(fact_questions: DataFrame, stg_questions: DataFrame)
 
 
 def question_words(stg_questions: DataFrame) -> DataFrame:
-    """(question_id, word): distinct lower-cased words of title and body, HTML tags removed."""
+    """(question_id, words, features): distinct lower-cased words of title and body.
+
+    HTML tags are removed. ``features`` are the words hashed to WORD_FEATURES numbers.
+    """
     text = F.concat_ws(
         " ", F.coalesce("title", F.lit("")), F.regexp_replace(F.coalesce("body", F.lit("")), "<[^>]*>", " ")
     )
@@ -106,53 +117,82 @@ def question_words(stg_questions: DataFrame) -> DataFrame:
     words = F.array_distinct(
         F.filter(F.transform(pieces, lambda w: F.btrim(w, F.lit("."))), lambda w: w != F.lit(""))
     )
-    return stg_questions.select(F.col("id").alias("question_id"), F.explode(words).alias("word"))
+    hashed = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_FEATURES)).cast("int"))
+    return stg_questions.select(F.col("id").alias("question_id"), "creation_date", words.alias("words")).select(
+        "question_id", "creation_date", "words", F.array_sort(F.array_distinct(hashed)).alias("features")
+    )
 
 
-def predict_question_tags(
-    stg_questions: DataFrame, tagged_questions: DataFrame, k: int = 3, min_support: int = 2
-) -> DataFrame:
-    """Suggest ``k`` tags for each question created in 2021-2022 from its words.
+def tag_votes(train: DataFrame, tagged_questions: DataFrame) -> DataFrame:
+    """(tag_id, votes): per tag, the share of each feature's questions that carry it.
 
-    Learned from questions created before 2021: a word votes for a tag with
-    the share of training questions holding the word that carry the tag,
-    over word-tag pairs seen on at least ``min_support`` training questions.
-    A question's score for a tag is the sum of its words' votes. Tags whose
-    name the question mentions as a word come first, then the highest scores;
-    the ``k`` best tags are suggested.
+    Pairs are counted before they are shuffled; a tag has at most WORD_FEATURES votes.
     """
-    created = F.col("creation_date")
-    train_ids = stg_questions.where(created < utc_instant(TRAIN_BEFORE)).select(
-        F.col("id").alias("question_id")
-    )
-    new = stg_questions.where(
-        (created >= utc_instant(TRAIN_BEFORE)) & (created < utc_instant(SCORE_UNTIL))
-    )
-    train_tags = tagged_questions.join(train_ids, "question_id", "left_semi").select(
-        "question_id", "tag_id", "tag_name"
+    totals = train.select(F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("total")
     )
-    train_words = question_words(stg_questions.join(train_ids.withColumnRenamed("question_id", "id"), "id", "left_semi"))
-    word_count = train_words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     pairs = (
-        train_words.join(train_tags, "question_id")
-        .groupBy("word", "tag_id", "tag_name")
-        .agg(F.count(F.lit(1)).alias("n_pair"))
-        .where(F.col("n_pair") >= min_support)
+        train.select("question_id", "features")
+        .join(tagged_questions.select("question_id", "tag_id"), "question_id")
+        .select("tag_id", F.explode("features").alias("feature"))
+        .groupBy("tag_id", "feature").agg(F.count(F.lit(1)).alias("n"))
     )
-    votes = pairs.join(word_count, "word").select(
-        "word", "tag_id", "tag_name", (F.col("n_pair") / F.col("n_word")).alias("vote")
+    # At most WORD_FEATURES rows are broadcast.
+    return pairs.join(F.broadcast(totals), "feature").groupBy("tag_id").agg(
+        F.collect_list("feature").alias("features"), F.collect_list(F.col("n") / (F.col("total") + VOTE_PRIOR)).alias("votes")
     )
+
+
+def predict_question_tags(stg_questions: DataFrame, tagged_questions: DataFrame, k: int = 3) -> DataFrame:
+    """Suggest ``k`` tags for each question created in 2021-2022 from its words.
+
+    Learned from questions created before 2021: a word votes for a tag with the
+    share of the questions holding it that carry the tag. A question's score
+    for a tag is the sum of its words' votes. Tags whose name the question
+    mentions come first, then the highest scores. Words are hashed to a fixed
+    number of features, so questions are scored in slices against blocks of
+    tags, and no common word gathers rows.
+    """
+    rows = stored(question_words(stg_questions), "question-words")
+    created = F.col("creation_date")
+    votes = tag_votes(rows.where(created < utc_instant(TRAIN_BEFORE)), tagged_questions)
+    new = rows.where((created >= utc_instant(TRAIN_BEFORE)) & (created < utc_instant(SCORE_UNTIL)))
     known = tagged_questions.select("tag_id", "tag_name").distinct()
-    mentions = known.select(
-        F.col("tag_name").alias("word"), "tag_id", "tag_name",
-        F.lit(0.0).alias("vote"), F.lit(True).alias("mentioned"),
-    )
-    evidence = votes.withColumn("mentioned", F.lit(False)).unionByName(mentions)
-    scores = (
-        question_words(new)
-        .join(evidence, "word")
-        .groupBy("question_id", "tag_id", "tag_name")
-        .agg(F.sum("vote").alias("score"), F.max("mentioned").alias("mentioned"))
+    tags = stored(known.join(votes, "tag_id", "left"), "tag-votes")
+    blocks = tags.count() // TAG_BLOCK + 1
+    slices = new.count() // QUESTION_SLICE + 1
+
+    def part(key: str, parts: int):
+        return F.pmod(F.xxhash64(key), F.lit(parts))
+
+    def every(parts: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>"))
+
+    tags = tags.withColumn("block", part("tag_id", blocks)).withColumn("slice", every(slices))
+    new = new.drop("creation_date").withColumn("slice", part("question_id", slices)).withColumn(
+        "block", every(blocks)
+    )
+
+    def best(questions: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("tag_id", ignore_index=True)
+        ids, names = block["tag_id"].to_numpy(), block["tag_name"].to_numpy()
+        position = {name: at for at, name in enumerate(names)}
+        weights = np.zeros((WORD_FEATURES, len(block)))
+        for at, (features, shares) in enumerate(zip(block["features"], block["votes"])):
+            if features is not None:
+                weights[features, at] = shares
+        found = []
+        for question_id, words, features in zip(questions["question_id"], questions["words"], questions["features"]):
+            scores = weights[features].sum(axis=0)
+            mentioned = np.zeros(len(block), bool)
+            mentioned[[position[w] for w in words if w in position]] = True
+            for at in np.lexsort((ids, -scores, ~mentioned))[:k]:
+                if mentioned[at] or scores[at] > 0:
+                    found.append((question_id, ids[at], names[at], bool(mentioned[at]), scores[at]))
+        return pd.DataFrame(found, columns=["question_id", "tag_id", "tag_name", "mentioned", "score"])
+
+    scores = new.groupBy("block", "slice").cogroup(tags.groupBy("block", "slice")).applyInPandas(
+        best, "question_id long, tag_id long, tag_name string, mentioned boolean, score double"
     )
     ranked = top_per_group(
         scores,
