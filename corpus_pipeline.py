@@ -24,8 +24,10 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the classifier does not call toxic."""
+    """Documents that the classifier does not call toxic; all, if no label could teach it."""
     model = toxicity.fit_on_labels(docs, scan_table(spark, source_dir, "labels"))
+    if not toxicity.has_learned(model):
+        return docs
     return docs.where(toxicity.scorer(model)(F.coalesce("text", F.lit(""))) < 0.5)
 
 

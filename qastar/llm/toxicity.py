@@ -128,6 +128,11 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.
     )
 
 
+def has_learned(model: tuple[np.ndarray, np.ndarray, float]) -> bool:
+    """Whether the model was fitted on any row; every row moves the intercept from zero."""
+    return len(model[0]) > 0 or model[2] != 0
+
+
 def scorer(model: tuple[np.ndarray, np.ndarray, float]):
     """A column function: the probability that a text is toxic.
 

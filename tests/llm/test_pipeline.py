@@ -14,3 +14,10 @@ def test_stages_keep_columns_and_clean_rows(spark, odd_documents):
     ids = {r.doc_id for r in docs.collect()}
     assert {None, 1, 5, 6, 7, 8} <= ids  # nothing clean is lost
     assert corpus_pipeline.STAGES[-1][1](spark, docs, source).count() > 0
+
+
+def test_without_usable_labels_all_documents_stay(spark, odd_documents, scratch):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, odd_documents, scratch)
+    assert kept.count() == odd_documents.count()
