@@ -37,15 +37,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.
+    """One row of each near-duplicate group, the one with the smallest id.
 
-    Rows without an id cannot be told apart and stay.
+    Rows are told apart by a number of their own, so different texts under one
+    id all stay, and copies without an id go like any others.
     """
-    with_id = docs.where(F.col("doc_id").isNotNull())
-    groups = simhash.near_duplicates(with_id)
-    repeated = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = with_id.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    # Stored, so that every later read sees the same numbers.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, id_col="__row").select(
+        F.col("doc_id").alias("__row"), "component_id"
+    )
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = (
+        rows.select("__row", "doc_id").join(groups, "__row")
+        .groupBy("component_id").agg(F.min(rank).alias("first"))
+        .select(F.col("first.__row").alias("__row"))
+    )
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
