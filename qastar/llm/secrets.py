@@ -1,9 +1,10 @@
 """Secret scan: known credential forms, and strings of high entropy.
 
-Candidate strings are long runs of key characters. A window slides over each
-one and keeps the count of every character, so each step updates the window's
-Shannon entropy from the two counts that change. Where it reaches the threshold
-of the candidate's character class, the window is part of a secret, unless the
+Candidate strings are long runs of key characters. Within each, a window slides
+over every stretch of one alphabet, so a key is judged by its own characters and
+not by a name or path before it. The window keeps the count of every character,
+so each step updates its Shannon entropy from the two counts that change. Where
+it reaches the alphabet's threshold, the window is part of a secret, unless the
 allow-list names the candidate as something harmless.
 """
 
@@ -24,8 +25,14 @@ from qastar.llm.bpe import id_and_text, slices
 #: Kinds of span, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 24
-#: Least entropy, in bits per character, of a window by character class.
-THRESHOLDS = {"hex": 3.0, "mixed": 3.9}
+#: (characters, kinds, least entropy): in a stretch of these characters, a window is
+#: part of a secret from so many bits per character, if it has so many of the
+#: kinds digit, lower case and upper case.
+ALPHABETS = (
+    (rb"0-9a-f", 2, 3.0),
+    (rb"0-9A-F", 2, 3.0),
+    (rb"A-Za-z0-9+/_=-", 0, 3.9),
+)
 # Patterns run over one byte per character, so offsets are character offsets.
 _ASSIGN = re.compile(
     rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I
@@ -34,7 +41,10 @@ _ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(rb"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-_HEX_ONLY = re.compile(rb"[0-9a-f]+|[0-9A-F]+")
+_STRETCHES = [
+    (re.compile(rb"[%s]{%d,}" % (characters, WINDOW)), kinds, least)
+    for characters, kinds, least in ALPHABETS
+]
 #: Candidates that are no secrets: UUIDs, numbers, words or paths without digits,
 #: and placeholders.
 ALLOWED = re.compile(
@@ -61,25 +71,35 @@ def base_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
 
 
 def entropy_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
-    """(start, end, kind) of the stretches whose windows reach their class's threshold."""
+    """(start, end, kind) of the stretches whose windows reach their alphabet's threshold."""
     if b"x" * WINDOW not in flat.translate(_RUN_TABLE):
         return
     for found in _CANDIDATE.finditer(flat):
         if ALLOWED.fullmatch(found[0]):
             continue
-        threshold = THRESHOLDS["hex" if _HEX_ONLY.fullmatch(found[0]) else "mixed"]
         begin = end = None
-        for start, entropy in enumerate(window_entropies(found[0])):
-            if entropy < threshold:
-                continue
+        for start, stop in sorted(_secret_windows(found[0])):
             if end is not None and start > end:
                 yield found.start() + begin, found.start() + end, 3
-                begin = None
-            begin, end = start if begin is None else begin, start + WINDOW
+                begin = end = None
+            begin, end = start if begin is None else begin, max(stop, end or 0)
         if begin is not None:
             yield found.start() + begin, found.start() + end, 3
 
 
+def _secret_windows(candidate: bytes) -> Iterator[tuple[int, int]]:
+    for pattern, kinds, least in _STRETCHES:
+        for stretch in pattern.finditer(candidate):
+            for start, entropy in enumerate(window_entropies(stretch[0]), stretch.start()):
+                if entropy >= least and _kinds(candidate[start:start + WINDOW]) >= kinds:
+                    yield start, start + WINDOW
+
+
+def _kinds(text: bytes) -> int:
+    """How many of digits, lower case and upper case a text has."""
+    return (re.search(rb"[0-9]", text) is not None) + (text != text.upper()) + (text != text.lower())
+
+
 _COST = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
