@@ -25,13 +25,25 @@ from qastar.llm.bpe import id_and_text, slices
 #: Kinds of span, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 24
-#: (characters, kinds, least entropy): in a stretch of these characters, a window is
-#: part of a secret from so many bits per character, if it has so many of the
-#: kinds digit, lower case and upper case.
+#: The window of stretches that are shorter than WINDOW, and their least length.
+SHORT_WINDOW = 16
+#: (characters, window, kinds, least entropy): in a stretch of these characters, a
+#: window is part of a secret from so many bits per character, if it has so many of
+#: the kinds digit, lower case and upper case. About one random key in a hundred
+#: that is just as long as the window has less entropy.
 ALPHABETS = (
-    (rb"0-9a-f", 2, 3.0),
-    (rb"0-9A-F", 2, 3.0),
-    (rb"A-Za-z0-9+/_=-", 0, 3.9),
+    (rb"0-9a-f", WINDOW, 2, 3.0),
+    (rb"0-9A-F", WINDOW, 2, 3.0),
+    (rb"0-9a-z", WINDOW, 2, 3.5),
+    (rb"0-9A-Z", WINDOW, 2, 3.5),
+    (rb"A-Za-z0-9", WINDOW, 3, 3.85),
+    (rb"A-Za-z0-9+/_=-", WINDOW, 0, 3.9),
+    (rb"0-9a-f", SHORT_WINDOW, 2, 2.65),
+    (rb"0-9A-F", SHORT_WINDOW, 2, 2.65),
+    (rb"0-9a-z", SHORT_WINDOW, 2, 3.05),
+    (rb"0-9A-Z", SHORT_WINDOW, 2, 3.05),
+    (rb"A-Za-z0-9", SHORT_WINDOW, 3, 3.3),
+    (rb"A-Za-z0-9+/_-", SHORT_WINDOW, 3, 3.3),
 )
 # Patterns run over one byte per character, so offsets are character offsets.
 _ASSIGN = re.compile(
@@ -40,10 +52,13 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(rb"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{%d,}" % SHORT_WINDOW)
 _STRETCHES = [
-    (re.compile(rb"[%s]{%d,}" % (characters, WINDOW)), kinds, least)
-    for characters, kinds, least in ALPHABETS
+    (re.compile(
+        rb"(?<![%s])[%s]{%d,%d}(?![%s])" % (characters, characters, window, WINDOW - 1, characters)
+        if window < WINDOW else rb"[%s]{%d,}" % (characters, window)
+    ), window, kinds, least)
+    for characters, window, kinds, least in ALPHABETS
 ]
 #: Candidates that are no secrets: UUIDs, numbers, words or paths without digits,
 #: and placeholders.
@@ -72,7 +87,7 @@ def base_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
 
 def entropy_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
     """(start, end, kind) of the stretches whose windows reach their alphabet's threshold."""
-    if b"x" * WINDOW not in flat.translate(_RUN_TABLE):
+    if b"x" * SHORT_WINDOW not in flat.translate(_RUN_TABLE):
         return
     for found in _CANDIDATE.finditer(flat):
         if ALLOWED.fullmatch(found[0]):
@@ -88,11 +103,11 @@ def entropy_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
 
 
 def _secret_windows(candidate: bytes) -> Iterator[tuple[int, int]]:
-    for pattern, kinds, least in _STRETCHES:
+    for pattern, window, kinds, least in _STRETCHES:
         for stretch in pattern.finditer(candidate):
-            for start, entropy in enumerate(window_entropies(stretch[0]), stretch.start()):
-                if entropy >= least and _kinds(candidate[start:start + WINDOW]) >= kinds:
-                    yield start, start + WINDOW
+            for start, entropy in enumerate(window_entropies(stretch[0], window), stretch.start()):
+                if entropy >= least and _kinds(candidate[start:start + window]) >= kinds:
+                    yield start, start + window
 
 
 def _kinds(text: bytes) -> int:
