@@ -8,7 +8,7 @@ checksums; the operators themselves return texts, spans, ids and files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qastar.llm import (
@@ -16,13 +16,16 @@ from qastar.llm import (
     license_scan,
     line_dedup,
     minhash,
+    mixing,
     packing,
+    resampling,
     secrets,
     simhash,
     token_files,
     toxicity,
     vector_search,
 )
+from qastar.session import stored
 from qastar.sources.tables import scan_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -127,3 +130,32 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times the corpus.
+
+    Sources, in the order of their names, weigh 3, 1 and 2 in turn, and no
+    document is taken more than twice.
+    """
+    docs = scan_table(spark, source_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+    )
+    docs = stored(docs, "document-sizes")
+    # One row a source.
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    weights = docs.select("source").distinct().withColumn(
+        "weight", F.element_at(F.array(F.lit(2), F.lit(3), F.lit(1)), turn + 1)
+    )
+    plan = mixing.plan_mix(docs, weights, share=1.5, most=2.0, size=F.col("size"))
+    return mixing.with_copies(docs, plan).select(
+        "doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken")
+    )
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance weights of all documents towards the benchmark's words, and the tenth drawn."""
+    drawn = resampling.resample(
+        scan_table(spark, source_dir, "documents"), scan_table(spark, source_dir, "benchmark")
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
