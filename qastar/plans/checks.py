@@ -76,6 +76,59 @@ def check_required_fields(staging: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+TEST_RESULTS = T.StructType(
+    [
+        T.StructField("test_name", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("failing_rows", T.LongType()),
+        T.StructField("blocking", T.BooleanType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+
+# Tables that must have one row for each id. Answers may be repeated or have no
+# question, so tests of them only warn.
+ONE_ROW_PER_ID = ("stg_questions", "stg_users", "stg_tags")
+
+
+def staging_tests(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """Every test of the staging tables with its number of failing rows.
+
+    ``not_null`` counts NULLs in required fields, ``unique`` all rows that share
+    their id, ``relationship`` the answers whose question is missing. Only the
+    first two, on the ids of ``ONE_ROW_PER_ID``, are blocking.
+    """
+    missing = check_required_fields(staging).select(
+        F.lit("not_null").alias("test_name"), "table_name", "column_name",
+        F.col("null_rows").alias("failing_rows"),
+    )
+    repeated = [
+        df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")).agg(
+            F.lit("unique").alias("test_name"), F.lit(table).alias("table_name"),
+            F.lit("id").alias("column_name"),
+            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("failing_rows"),
+        )
+        for table, df in staging.items()
+    ]
+    questions = staging["stg_questions"].select(F.col("id").alias("parent_id"))
+    orphans = (
+        staging["stg_answers"].where(F.col("parent_id").isNotNull())
+        .join(questions, "parent_id", "left_anti")
+        .agg(
+            F.lit("relationship").alias("test_name"), F.lit("stg_answers").alias("table_name"),
+            F.lit("parent_id").alias("column_name"), F.count(F.lit(1)).alias("failing_rows"),
+        )
+    )
+    blocking = (
+        F.col("test_name").isin("not_null", "unique")
+        & (F.col("column_name") == "id") & F.col("table_name").isin(*ONE_ROW_PER_ID)
+    )
+    return union_all([missing, *repeated, orphans]).select(
+        "*", blocking.alias("blocking"), (F.col("failing_rows") == 0).alias("passed")
+    )
+
+
 def check_references(
     fact_questions: DataFrame, fact_answers: DataFrame, dim_users: DataFrame
 ) -> DataFrame:

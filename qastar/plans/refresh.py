@@ -5,6 +5,7 @@ A warehouse is one root folder::
 
     landing/<source>/year=YYYY | snapshot_date=YYYY-MM-DD
     raw/<source>, staging/<stg_*>, marts/<table>    versioned tables (sources.store)
+    reports/<table>                                 report marts (plans.reports)
     quarantine/dropped_by_year_filter               post rows the export leaves out
     quarantine/extra_columns                        landed columns that are not declared
     _runs/                                          step log of the refreshes
@@ -19,7 +20,8 @@ safe, because each step replaces and never appends.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timezone
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 
 from qastar.plans import checks, marts, staging
 from qastar.session import configure
-from qastar.sources import landing, store
+from qastar.sources import landing, store, upkeep
 from qastar.sources.store import Layout
 
 POST_SOURCES = ("posts_questions", "posts_answers")
@@ -86,6 +88,9 @@ class Warehouse:
     def marts(self, name: str) -> str:
         return self.table("marts", name)
 
+    def reports(self, name: str) -> str:
+        return self.table("reports", name)
+
     @property
     def quarantine(self) -> str:
         return self.table("quarantine", "dropped_by_year_filter")
@@ -148,11 +153,13 @@ def load_raw(
     store.write_table(
         spark, spark.createDataFrame(extra, checks.SLICE_REPORT).coalesce(1), warehouse.extra_columns
     )
-    return {name: store.write_table(spark, frames[name], warehouse.raw(name)) for name in SOURCES}
+    written = store.prepare_tables({warehouse.raw(name): (frames[name], Layout()) for name in SOURCES})
+    store.commit_tables(spark, list(written.values()))
+    return {name: written[warehouse.raw(name)] for name in SOURCES}
 
 
-def build_staging(spark: SparkSession, warehouse: Warehouse) -> dict[str, store.Commit]:
-    """Rebuild the staging tables from the stored raw layer."""
+def prepare_staging(spark: SparkSession, warehouse: Warehouse) -> dict[str, store.Commit]:
+    """New staging tables from the stored raw layer, written but not live yet."""
     raw = {name: store.read_table(spark, warehouse.raw(name)) for name in SOURCES}
     models = {
         "stg_questions": staging.stg_questions(raw["posts_questions"]),
@@ -160,10 +167,20 @@ def build_staging(spark: SparkSession, warehouse: Warehouse) -> dict[str, store.
         "stg_users": staging.stg_users(raw["users"]),
         "stg_tags": staging.stg_tags(raw["tags"]),
     }
-    return {
-        name: store.write_table(spark, df, warehouse.staging(name), _layout(staging.LAYOUT[name]))
-        for name, df in models.items()
-    }
+    return _prepare(models, warehouse.staging, staging.LAYOUT)
+
+
+def _prepare(models: Mapping[str, DataFrame], path_of, layouts: Mapping) -> dict[str, store.Commit]:
+    tables = {path_of(name): (df, _layout(layouts[name])) for name, df in models.items()}
+    written = store.prepare_tables(tables)
+    return {name: written[path_of(name)] for name in models}
+
+
+def build_staging(spark: SparkSession, warehouse: Warehouse) -> dict[str, store.Commit]:
+    """Rebuild the staging tables from the stored raw layer; all go live together."""
+    commits = prepare_staging(spark, warehouse)
+    store.commit_tables(spark, list(commits.values()))
+    return commits
 
 
 def bridge_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -174,19 +191,24 @@ def bridge_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def build_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, store.Commit]:
-    """Rebuild facts and dimensions from stored staging; publish the bridge view."""
-    stg = {name: store.read_table(spark, warehouse.staging(name)) for name in STAGING_TABLES}
+def prepare_marts(
+    spark: SparkSession, warehouse: Warehouse, stg: Mapping[str, DataFrame]
+) -> dict[str, store.Commit]:
+    """New facts and dimensions from staging tables, written but not live yet."""
     models = {
         "fact_questions": marts.fact_questions(stg["stg_questions"]),
         "fact_answers": marts.fact_answers(stg["stg_answers"]),
         "dim_users": marts.dim_users(stg["stg_users"]),
         "dim_tags": marts.dim_tags(stg["stg_tags"]),
     }
-    commits = {
-        name: store.write_table(spark, df, warehouse.marts(name), _layout(marts.LAYOUT[name]))
-        for name, df in models.items()
-    }
+    return _prepare(models, warehouse.marts, marts.LAYOUT)
+
+
+def build_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, store.Commit]:
+    """Rebuild facts and dimensions from stored staging; publish the bridge view."""
+    stg = {name: store.read_table(spark, warehouse.staging(name)) for name in STAGING_TABLES}
+    commits = prepare_marts(spark, warehouse, stg)
+    store.commit_tables(spark, list(commits.values()))
     register_views(spark, warehouse)
     return commits
 
@@ -303,6 +325,40 @@ def full_refresh(
     return current_counts(spark, warehouse)
 
 
+def refresh_with_tests(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    ds: date | str,
+    years: Sequence[int] = DEFAULT_YEARS,
+) -> DataFrame:
+    """A refresh whose new tables go live only if no blocking test fails.
+
+    New staging tables and marts are written beside the current ones. If a
+    blocking test fails on the staging tables, they are removed, no mart is
+    built, and readers keep all earlier tables. Returns every test's result.
+    """
+    configure(spark)
+    _log(spark, warehouse, ds, "start")
+    _run_steps(spark, sources, warehouse, ds, years, ("land", "load"))
+    prepared = prepare_staging(spark, warehouse)
+    stg = {name: store.read_version(spark, commit) for name, commit in prepared.items()}
+    # One row a test.
+    results = checks.staging_tests(stg).collect()
+    if any(row["blocking"] and not row["passed"] for row in results):
+        for commit in prepared.values():
+            upkeep.discard(spark, commit)
+        # Resuming must not publish what was blocked.
+        _log(spark, warehouse, ds, "start")
+    else:
+        written = prepare_marts(spark, warehouse, stg)
+        store.commit_tables(spark, [*prepared.values(), *written.values()])
+        register_views(spark, warehouse)
+        for step in ("staging", "marts"):
+            _log(spark, warehouse, ds, step)
+    return spark.createDataFrame(results, checks.TEST_RESULTS)
+
+
 def resume_refresh(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -322,3 +378,43 @@ def resume_refresh(
     remaining = [step for step in STEPS if step not in done]
     _run_steps(spark, sources, warehouse, ds, years, remaining)
     return current_counts(spark, warehouse)
+
+
+def maintain_warehouse(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    older_than: timedelta,
+    file_bytes: int = upkeep.FILE_BYTES,
+) -> DataFrame:
+    """Merge small data files of all tables and remove files that no table uses.
+
+    Nothing is removed before it was unused for ``older_than``, nor are files
+    that other processes have written. Every table keeps its rows. Returns
+    (layer, table_name, row_count, files_before, files) of each table.
+    """
+    configure(spark)
+    tables = [
+        (layer, name, warehouse.table(layer, name))
+        for layer, names in (("raw", SOURCES), ("staging", STAGING_TABLES), ("marts", MART_TABLES))
+        for name in names
+    ]
+    count = lambda path: sum(files for _, files, _ in upkeep.current_files(spark, path))
+    before = {path: count(path) for _, _, path in tables}
+    merged = {}
+    for _, _, path in tables:
+        old = store.latest_commit(spark, path)
+        if upkeep.merge_files(spark, path, file_bytes):
+            merged[old.version] = store.latest_commit(spark, path).version
+    commits = [store.latest_commit(spark, path) for _, _, path in tables]
+    # A table that names a merged version as its source names the merged one, which holds the same rows.
+    moved = [replace(c, built_from=merged[c.built_from]) for c in commits if c.built_from in merged]
+    store.commit_tables(spark, moved)
+    keep = {merged.get(c.built_from, c.built_from) for c in commits}
+    rows = []
+    for (layer, name, path), commit in zip(tables, commits):
+        upkeep.remove_unused(spark, path, older_than, keep)
+        rows.append((layer, name, commit.row_count, before[path], count(path)))
+    register_views(spark, warehouse)
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, row_count long, files_before long, files long"
+    )

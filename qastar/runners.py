@@ -10,7 +10,7 @@ back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from qastar.plans import (
     approx,
     checks,
     engagement,
+    erasure,
     graph,
     incremental,
     learning,
@@ -30,6 +31,7 @@ from qastar.plans import (
     quality,
     refresh,
     relations,
+    reports,
     response,
     similarity,
     staging,
@@ -417,6 +419,40 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, _sources(star), _warehouse(spark, "refresh"), RUN_DATE)
 
 
+def refresh_with_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly refresh behind its data tests; one row per test."""
+    sources = _sources(Star(spark, source_dir))
+    return refresh.refresh_with_tests(spark, sources, _warehouse(spark, "tested"), RUN_DATE)
+
+
+def build_report_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh, then store the eight report marts; rows per report."""
+    warehouse = _warehouse(spark, "reports")
+    refresh.full_refresh(spark, _sources(Star(spark, source_dir)), warehouse, RUN_DATE)
+    return reports.build_report_marts(spark, warehouse)
+
+
+def erase_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase deleted users from a refreshed warehouse that also holds the earlier snapshots."""
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "erasure")
+    landing.export_dated_snapshots(star.source("user_snapshots"), warehouse.landing("users"))
+    refresh.full_refresh(spark, _sources(star), warehouse, RUN_DATE)
+    return erasure.erase_deleted_users(spark, warehouse, RUN_DATE)
+
+
+def maintain_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upkeep after two refreshes and an incremental one; files per table before and after."""
+    star = Star(spark, source_dir)
+    warehouse = _warehouse(spark, "upkeep")
+    for _ in range(2):
+        refresh.full_refresh(spark, _sources(star), warehouse, RUN_DATE)
+    incremental.refresh_changed_months(
+        spark, warehouse.staging("stg_questions"), warehouse.marts("fact_questions"), star.raw_questions
+    )
+    return refresh.maintain_warehouse(spark, warehouse, timedelta(0))
+
+
 # Stored layout ---------------------------------------------------------------------
 def _store_models(spark: SparkSession, source_dir: str, names: list[str]) -> tuple[refresh.Warehouse, dict]:
     star = Star(spark, source_dir)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,27 +32,28 @@ def export_by_year(
 
     One job writes all years; dynamic partition overwrite replaces the
     directories of the years that have rows and leaves every other year
-    directory alone. A requested year without rows is then overwritten with a
-    readable zero-row file, so its old rows are gone and the load still finds
-    it. Rows with NULL or other years are written nowhere.
+    directory alone. Rows are rebalanced by year, so the number of files follows
+    the size of a year and not the number of tasks. A requested year without
+    rows is then overwritten with a readable zero-row file, so its old rows are
+    gone and the load still finds it. Rows with NULL or other years are written
+    nowhere.
     """
     years = sorted(set(years))
     selected = df.where(
         in_years(ts_col, years[0], years[-1]) & utc_year(ts_col).isin(years)
     ).withColumn("year", utc_year(ts_col))
+    rows = Observation()
     (
-        selected.write.mode("overwrite")
+        selected.hint("rebalance", "year")
+        .observe(rows, *[F.count_if(F.col("year") == y).alias(str(y)) for y in years])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)
     )
-    present = {
-        row["year"]
-        for row in selected.select("year").distinct().collect()
-    }
-    empty = df.limit(0)
+    counts, empty = rows.get, df.limit(0)
     for year in years:
-        if year not in present:
+        if not counts.get(str(year)):
             empty.write.mode("overwrite").parquet(year_dir(path, year))
 
 

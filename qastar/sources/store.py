@@ -1,17 +1,19 @@
 """Versioned table storage on any file system Spark can write to.
 
-A table lives in a folder::
+Tables lie side by side in the folder of their layer::
 
-    <table>/data/<version>/...          Parquet files of one full version
-    <table>/_commits/                   Parquet log, one row per committed version
+    <layer>/<table>/data/<version>/...  Parquet files of one version
+    <layer>/_commits/<commit>/          one row per table version that went live
 
-A write fills a new folder first and only then appends its commit row, so
-readers always see the last committed version whole: a job that fails part-way
-leaves the previous version current and its own partial folder unreferenced.
+A write fills a new folder first and only then adds a commit, so readers always
+see the last committed version whole: a job that fails part-way leaves the
+previous version current and its own partial folder unreferenced. One commit is
+one file, so several tables of a layer that share it go live in the same moment.
 Rewriting some months writes only those; the commit row then names the older
 folders too, each with the months that newer ones have replaced. Versions sort
-by creation time, and a reader takes the newest committed one. Nothing is ever
-deleted.
+by creation time, and a reader takes the newest committed one.
+
+Files that no current version uses stay until ``upkeep.remove_unused`` is called.
 
 Month-partitioned tables carry a ``creation_month`` partition column (first
 day of the UTC month of ``creation_date``); readers drop it. Clustered tables
@@ -24,12 +26,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +40,12 @@ from qastar.functions import in_range, utc_month
 
 MONTH = "creation_month"
 
+# Tables written at the same time.
+PARALLEL_WRITES = 4
+
 COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("table_name", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("row_count", T.LongType()),
@@ -61,6 +68,11 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Files that each month may have; the key None stands for the NULL month, or for a
+# whole table that is not partitioned.
+Pieces = Mapping[date | None, int]
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored: month partitions and the columns files are sorted by."""
@@ -89,24 +101,60 @@ class Commit:
         return f"{self.path}/data/{version}"
 
 
+# Version folders that this process has written, whether or not they went live.
+written_here: set[str] = set()
+
+
 class TableMissingError(LookupError):
     """No committed version of a table exists yet."""
 
 
+_STAMP = "%Y%m%dT%H%M%S%f"
+
+
 def _new_version() -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(timezone.utc).strftime(_STAMP)}-{uuid.uuid4().hex[:8]}"
+
+
+def begun_at(version: str) -> datetime:
+    """When the write of a version began."""
+    return datetime.strptime(version.split("-")[0], _STAMP).replace(tzinfo=timezone.utc)
 
 
-def laid_out(df: DataFrame, layout: Layout) -> DataFrame:
-    """Add the month column and range-partition and sort rows for the layout."""
+def laid_out(df: DataFrame, layout: Layout, pieces: Pieces | None = None) -> DataFrame:
+    """Add the month column, and deal and sort rows for the layout.
+
+    Rows are dealt by ranges of month and cluster columns; with ``pieces``, so
+    that each month ends up in no more files than it says.
+    """
     keys = list(layout.cluster)
     if layout.monthly:
         df = df.withColumn(MONTH, utc_month("creation_date"))
         keys = [MONTH] + keys
-    if keys:
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return df
+    if pieces:
+        df = _dealt(df, layout, pieces)
+    elif keys:
+        df = df.repartitionByRange(*keys)
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
+def _dealt(df: DataFrame, layout: Layout, pieces: Pieces) -> DataFrame:
+    """Rows dealt by month and, in months of several pieces, by ranges of the first cluster column."""
+    most, month = max(pieces.values()), F.col(MONTH) if layout.monthly else F.lit(None).cast("date")
+    if most == 1:
+        return df.repartition(month) if layout.monthly else df.repartition(1)
+    if not layout.cluster:
+        return df.repartition(most)
+    key = F.col(layout.cluster[0])
+    # One row a month.
+    table = df.sparkSession.createDataFrame(list(pieces.items()), "__month date, __pieces int")
+    steps = [i / most for i in range(1, most)]
+    bounds = df.groupBy(month.alias("__of")).agg(F.approx_percentile(key, steps).alias("__bounds"))
+    table = table.join(bounds, F.col("__month").eqNullSafe(F.col("__of")))
+    place = F.size(F.filter("__bounds", lambda bound: bound <= key))
+    piece = F.coalesce(F.floor(F.greatest(place, F.lit(0)) * F.col("__pieces") / most), F.lit(0))
+    dealt = df.join(F.broadcast(table), month.eqNullSafe(F.col("__month")), "left")
+    return dealt.repartition(sum(pieces.values()), month, piece).select(df.columns)
 
 
 def write_table(
@@ -115,35 +163,61 @@ def write_table(
     path: str,
     layout: Layout = Layout(),
     built_from: str | None = None,
+    pieces: Pieces | None = None,
 ) -> Commit:
     """Store ``df`` as a new full version of the table at ``path`` and commit it.
 
     A table without rows is stored like any other.
     """
+    commit = prepare_table(df, path, layout, built_from, pieces)
+    commit_tables(spark, [commit])
+    return commit
+
+
+def prepare_table(
+    df: DataFrame,
+    path: str,
+    layout: Layout = Layout(),
+    built_from: str | None = None,
+    pieces: Pieces | None = None,
+) -> Commit:
+    """Write a full version of a table that readers do not see before ``commit_tables``."""
     version = _new_version()
     commit = Commit(
         path, version, 0, T.StructType(df.schema.fields), layout, built_from, ((version, ()),)
     )
-    return _write_folder(spark, df, commit)
+    return replace(commit, row_count=_write_folder(df, commit, pieces))
 
 
-def _write_folder(spark: SparkSession, df: DataFrame, commit: Commit) -> Commit:
-    """Write ``df`` to the commit's own folder, count the live rows and commit."""
-    writer = laid_out(df, commit.layout).write.mode("errorifexists")
-    if commit.layout.monthly:
-        writer = writer.partitionBy(MONTH)
-    writer.parquet(commit.data_path)
-    commit = replace(commit, row_count=read_stored(spark, commit).count())
-    _append_commit(spark, commit)
-    return commit
+def prepare_tables(tables: Mapping[str, tuple[DataFrame, Layout]]) -> dict[str, Commit]:
+    """``prepare_table`` for several tables by path, written side by side."""
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        running = {path: pool.submit(prepare_table, df, path, layout) for path, (df, layout) in tables.items()}
+    return {path: job.result() for path, job in running.items()}
 
 
-def _append_commit(spark: SparkSession, commit: Commit) -> None:
-    row = spark.createDataFrame(
-        [
+def _write_folder(df: DataFrame, commit: Commit, pieces: Pieces | None = None) -> int:
+    """Write ``df`` to the commit's own folder; the number of rows written."""
+    rows = Observation()
+    writer = laid_out(df, commit.layout, pieces).observe(rows, F.count(F.lit(1)).alias("n")).write
+    if commit.layout.monthly:
+        writer = writer.partitionBy(MONTH)
+    written_here.add(commit.data_path)
+    writer.mode("errorifexists").parquet(commit.data_path)
+    return rows.get.get("n", 0)
+
+
+def commit_tables(spark: SparkSession, commits: Sequence[Commit]) -> None:
+    """Make prepared versions current; those of one layer all in the same moment."""
+    layers: dict[str, list[tuple]] = {}
+    now = datetime.now(timezone.utc)
+    for commit in commits:
+        layer, name = _layer_and_name(commit.path)
+        layers.setdefault(layer, []).append(
             (
+                name,
                 commit.version,
-                datetime.now(timezone.utc),
+                now,
                 commit.row_count,
                 commit.schema.json(),
                 commit.layout.monthly,
@@ -151,10 +225,15 @@ def _append_commit(spark: SparkSession, commit: Commit) -> None:
                 commit.built_from,
                 [(version, list(replaced)) for version, replaced in commit.folders],
             )
-        ],
-        COMMIT_SCHEMA,
-    )
-    row.coalesce(1).write.mode("append").parquet(f"{commit.path}/_commits")
+        )
+    for layer, rows in layers.items():
+        log = spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        log.write.parquet(f"{layer}/_commits/{_new_version()}")
+
+
+def _layer_and_name(path: str) -> tuple[str, str]:
+    layer, _, name = path.rpartition("/")
+    return layer, name
 
 
 def replace_months(
@@ -163,6 +242,7 @@ def replace_months(
     df: DataFrame,
     months: Sequence[date | None],
     built_from: str | None = None,
+    pieces: Pieces | None = None,
 ) -> Commit:
     """Rewrite only the given month partitions of a month-partitioned table.
 
@@ -181,29 +261,47 @@ def replace_months(
     commit = replace(
         current, version=version, built_from=built_from, folders=(*older, (version, ()))
     )
-    return _write_folder(spark, df.select(*current.schema.fieldNames()), commit)
+    _write_folder(df.select(*current.schema.fieldNames()), commit, pieces)
+    commit = replace(commit, row_count=read_stored(spark, commit).count())
+    commit_tables(spark, [commit])
+    return commit
 
 
 def latest_commit(spark: SparkSession, path: str) -> Commit:
-    """The newest committed version of the table at ``path``."""
-    return _commit(spark, path, F.lit(True))
+    """The version of the table at ``path`` that went live last."""
+    return _live(spark, path, F.lit(True), 1)[0][1]
 
 
 def commit_of(spark: SparkSession, path: str, version: str) -> Commit:
     """An earlier committed version of a table."""
-    return _commit(spark, path, F.col("version") == version)
+    return _live(spark, path, F.col("version") == version, 1)[0][1]
+
 
+def history(spark: SparkSession, path: str) -> list[tuple[datetime, Commit]]:
+    """When each version of a table went live, the current one first."""
+    return _live(spark, path, F.lit(True))
 
-def _commit(spark: SparkSession, path: str, condition: Column) -> Commit:
+
+def _live(
+    spark: SparkSession, path: str, condition: Column, most: int | None = None
+) -> list[tuple[datetime, Commit]]:
+    layer, name = _layer_and_name(path)
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits").where(condition)
-        row = log.orderBy(F.col("version").desc()).first()
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{layer}/_commits/*")
+        newest = log.where((F.col("table_name") == name) & condition).orderBy(
+            F.col("committed_at").desc(), F.col("version").desc()
+        )
+        rows = (newest.limit(most) if most else newest).collect()
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             raise TableMissingError(path) from error
         raise
-    if row is None:
+    if not rows:
         raise TableMissingError(path)
+    return [(row["committed_at"].astimezone(timezone.utc), _as_commit(path, row)) for row in rows]
+
+
+def _as_commit(path: str, row: Row) -> Commit:
     return Commit(
         path,
         row["version"],
@@ -241,7 +339,11 @@ def in_months(month: Column, months: Sequence[date | None]) -> Column:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table, without the storage-only month column."""
-    commit = latest_commit(spark, path)
+    return read_version(spark, latest_commit(spark, path))
+
+
+def read_version(spark: SparkSession, commit: Commit) -> DataFrame:
+    """The content of one version of a table, live or only prepared."""
     df = read_stored(spark, commit)
     return df.drop(MONTH) if commit.layout.monthly else df
 
