@@ -154,7 +154,8 @@ def _dealt(df: DataFrame, layout: Layout, pieces: Pieces) -> DataFrame:
     place = F.size(F.filter("__bounds", lambda bound: bound <= key))
     piece = F.coalesce(F.floor(F.greatest(place, F.lit(0)) * F.col("__pieces") / most), F.lit(0))
     dealt = df.join(F.broadcast(table), month.eqNullSafe(F.col("__month")), "left")
-    return dealt.repartition(sum(pieces.values()), month, piece).select(df.columns)
+    # Ranges balance the tasks and never split a piece.
+    return dealt.repartitionByRange(sum(pieces.values()), month, piece).select(df.columns)
 
 
 def write_table(

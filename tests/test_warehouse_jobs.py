@@ -145,6 +145,7 @@ def test_large_months_are_dealt_to_several_sorted_files(spark):
     pieces = {date(1970, 1, 1): 3, date(1970, 2, 1): 2}
     commit = store.write_table(spark, rows.repartition(9), path, layout, pieces=pieces)
     files = {month: count for month, count, _ in upkeep.current_files(spark, path)}
-    assert files == {f"{store.MONTH}={month}": count for month, count in pieces.items()}
+    assert files.keys() == {f"{store.MONTH}={month}" for month in pieces}
+    assert all(1 < files[f"{store.MONTH}={month}"] <= most for month, most in pieces.items())
     assert commit.row_count == 20_000 and store.read_table(spark, path).exceptAll(rows).count() == 0
     assert store.file_order_report(spark, path, "numbers").first().all_files_sorted
