@@ -55,3 +55,26 @@ def questions_with_owners(fact_questions: DataFrame, dim_users: DataFrame) -> Da
         "owner_reputation",
         "owner_creation_date",
     )
+
+
+def answers_with_reputation_then(answers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each answer with its author's name and reputation in the last snapshot before it.
+
+    ``snapshots`` holds id, snapshot_date, display_name and reputation; one is
+    valid from 00:00 UTC of its date. Answers from before the author's first
+    snapshot, or by an unknown author, stay with NULLs. Repeated answers count
+    once. An author's snapshots travel as one short array, so the join gives one
+    row an answer, and a busy author's answers can be split between tasks.
+    """
+    history = snapshots.groupBy(F.col("id").alias("owner_user_id")).agg(
+        F.array_sort(F.collect_list(F.struct("snapshot_date", "display_name", "reputation"))).alias("history")
+    )
+    valid = F.filter(
+        "history", lambda s: s["snapshot_date"].cast("timestamp") <= F.col("creation_date")
+    )
+    joined = answers.dropDuplicates(["id"]).join(history, "owner_user_id", "left")
+    then = F.try_element_at(valid, F.lit(-1))
+    return joined.withColumn("then", then).select(
+        F.col("id").alias("answer_id"), "owner_user_id", "creation_date",
+        "then.snapshot_date", "then.display_name", "then.reputation",
+    )

@@ -7,6 +7,8 @@ aggregation and the joins.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,3 +200,34 @@ def answer_count_reconciliation(
         "counted_answers",
         (F.col("answer_count") - F.col("counted_answers")).alias("difference"),
     )
+
+
+def time_to_answer_survival(
+    tagged_questions: DataFrame, answer_response_times: DataFrame, observed_until: datetime
+) -> DataFrame:
+    """Per tag and hour with a first answer: the share of questions still waiting after it.
+
+    The Kaplan-Meier estimate. A question without an answer counts as at risk up
+    to ``observed_until``; leaving such questions out would make answers look
+    faster than they are. Times are whole hours; answers dated before their
+    question count as hour 0.
+    """
+    end = F.coalesce("first_answer_date", F.lit(observed_until))
+    hours = F.greatest(F.floor(hours_between(end, "creation_date")), F.lit(0))
+    times = answer_response_times.select(
+        "question_id", hours.cast("long").alias("hours"), F.col("first_answer_date").isNotNull().alias("answered")
+    )
+    # One row for each tag and hour goes on.
+    counts = (
+        tagged_questions.select("question_id", "tag_id", "tag_name").join(times, "question_id")
+        .groupBy("tag_id", "tag_name", "hours")
+        .agg(F.count(F.lit(1)).alias("questions"), F.count_if("answered").alias("answered"))
+    )
+    tag = Window.partitionBy("tag_id", "tag_name")
+    later = tag.orderBy(F.col("hours").desc())
+    earlier = tag.orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = counts.withColumn("at_risk", F.sum("questions").over(later)).where("answered > 0")
+    waiting = F.product(1 - F.col("answered") / F.col("at_risk")).over(earlier)
+    return at_risk.select(
+        "tag_id", "tag_name", "hours", "at_risk", "answered", waiting.alias("share_waiting")
+    )

@@ -20,6 +20,7 @@ from qastar import schemas
 from qastar.operators import number_rows, total_order
 from qastar.operators.core import union_all
 from qastar.plans import (
+    answerers,
     approx,
     checks,
     engagement,
@@ -44,6 +45,10 @@ from qastar.sources.tables import table_path
 from qastar.streaming import jobs as stream_jobs
 
 
+# The end of the loaded years: questions without an answer were watched until then.
+OBSERVED_UNTIL = datetime(2023, 1, 1, tzinfo=timezone.utc)
+
+
 # Staging ------------------------------------------------------------------
 def stg_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of every question created 2008-2022 (UTC)."""
@@ -229,6 +234,23 @@ def answer_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
     return response.answer_count_reconciliation(star.fact_questions, star.fact_answers)
 
 
+def time_to_answer_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tag and hour, the share of questions still waiting for an answer."""
+    star = Star(spark, source_dir)
+    times = response.answer_response_times(star.fact_questions, star.fact_answers)
+    return response.time_to_answer_survival(star.tagged_questions, times, OBSERVED_UNTIL)
+
+
+def answers_with_reputation_then(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each answer with its author's reputation when it was written."""
+    star = Star(spark, source_dir)
+    columns = ["id", "snapshot_date", "display_name", "reputation"]
+    current = star.source("users").withColumn("snapshot_date", F.lit(RUN_DATE).cast("date"))
+    snapshots = star.source("user_snapshots").select(columns).unionByName(current.select(columns))
+    answers = star.source("posts_answers").select("id", "owner_user_id", "creation_date")
+    return relations.answers_with_reputation_then(answers, snapshots)
+
+
 # Data quality ----------------------------------------------------------------------
 def _staging(star: Star) -> dict[str, DataFrame]:
     return {
@@ -650,3 +672,9 @@ def predict_question_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 def question_topic_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Topic of every staged question from the words of its title and body."""
     return learning.question_topic_clusters(Star(spark, source_dir).stg_questions)
+
+
+def recommend_answerers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten likely answerers for each 2021-2022 question, learned from older answers."""
+    star = Star(spark, source_dir)
+    return answerers.recommend_answerers(star.fact_questions, star.fact_answers, star.bridge_question_tags)

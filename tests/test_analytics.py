@@ -7,6 +7,7 @@ import pytest
 
 from qastar import runners
 from qastar.operators import with_median
+from qastar.plans import relations, response
 from qastar.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
@@ -31,6 +32,8 @@ QUERIES = [
     "answer_response_times",
     "monthly_response_time_median",
     "tag_response_times",
+    "time_to_answer_survival",
+    "answers_with_reputation_then",
     "accepted_answer_details",
     "unanswered_questions",
     "top_answerers_per_tag",
@@ -66,3 +69,35 @@ def test_medians_by_rank_selection(spark):
         values = [v for key, v in rows if key == g and v is not None]
         assert median == (statistics.median(values) if values else None)
     assert len(found) == 5
+
+
+def test_reputation_is_taken_from_the_last_valid_snapshot(spark):
+    snapshots = spark.createDataFrame(
+        [(1, "2022-12-01", "a", 5), (1, "2023-01-01", "b", 9), (2, "2023-01-01", "c", 3)],
+        "id long, day string, display_name string, reputation long",
+    ).selectExpr("id", "date(day) AS snapshot_date", "display_name", "reputation")
+    times = [(1, 1, "2022-11-30 23:59:59"), (2, 1, "2022-12-01 00:00:00"), (3, 1, "2022-12-31 23:59:59"),
+             (4, 1, "2023-01-01 00:00:00"), (5, 2, "2022-12-05 00:00:00"), (6, None, "2023-05-01 00:00:00"),
+             (7, 9, "2023-05-01 00:00:00"), (4, 1, "2023-01-01 00:00:00")]
+    answers = spark.createDataFrame(times, "id long, owner_user_id long, t string").selectExpr(
+        "id", "owner_user_id", "timestamp(t) AS creation_date"
+    )
+    found = relations.answers_with_reputation_then(answers, snapshots)
+    assert sorted((r.answer_id, r.display_name, r.reputation) for r in found.collect()) == [
+        (1, None, None), (2, "a", 5), (3, "a", 5), (4, "b", 9), (5, None, None), (6, None, None), (7, None, None)
+    ]
+
+
+def test_unanswered_questions_count_as_waiting(spark):
+    tagged = spark.createDataFrame([(q, 1, "x") for q in range(4)], "question_id long, tag_id long, tag_name string")
+    # Hours until the answer; the third question has none and was watched for 5 hours.
+    times = spark.createDataFrame(
+        [(0, "19:00", "20:30"), (1, "19:00", "23:59"), (2, "19:00", None), (3, "14:00", "23:00")],
+        "question_id long, asked string, answered string",
+    ).selectExpr(
+        "question_id", "timestamp('2022-12-31 ' || asked) AS creation_date",
+        "timestamp('2022-12-31 ' || answered) AS first_answer_date",
+    )
+    found = response.time_to_answer_survival(tagged, times, runners.OBSERVED_UNTIL).orderBy("hours").collect()
+    assert [(r.hours, r.at_risk, r.answered) for r in found] == [(1, 4, 1), (4, 3, 1), (9, 1, 1)]
+    assert [round(r.share_waiting, 9) for r in found] == [0.75, 0.5, 0.0]

@@ -4,6 +4,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from qastar import runners
+from qastar.plans import answerers
 from qastar.plans.star import Star
 from tests.conftest import data_dir
 
@@ -53,3 +54,45 @@ def test_every_question_gets_one_topic(spark):
     assert topics.where(F.size("topic_terms") == 0).count() == 0
     largest = topics.groupBy("topic").count().agg(F.max("count")).first()[0]
     assert largest < stg.count() / 2
+
+
+def test_answerers_are_found_by_tag_and_by_asker(spark):
+    """Made-up users: each tag has its own experts, and one user answers everything."""
+    rows, answers = [], []
+    for n in range(900):
+        year, tag, asker = 2014 + n // 100, n % 30, 5000 + n % 50
+        rows.append((n, asker, f"{year}-05-{1 + n % 28:02d}", tag))
+        answers.append((2 * n, n, 100 + tag, f"{year}-06-01"))
+        answers.append((2 * n + 1, n, 1 if n % 3 == 0 else 1000 + n % 400, f"{year}-06-02"))
+    posts = spark.createDataFrame(rows, "question_id long, owner_user_id long, day string, tag_id long")
+    posts = posts.withColumn("creation_date", F.to_timestamp("day"))
+    given = spark.createDataFrame(answers + answers[:50], "answer_id long, question_id long, owner_user_id long, day string")
+    given = given.withColumn("creation_date", F.to_timestamp("day"))
+    named = answerers.recommend_answerers(posts, given, posts.select("question_id", "tag_id"))
+    found = {}
+    for r in named.collect():
+        found.setdefault(r.question_id, {})[r.rank] = r.user_id
+    assert set(found) == {n for n, _, day, _ in rows if day[:4] in ("2021", "2022")}
+    assert all(100 + n % 30 in ranked.values() for n, ranked in found.items())
+    assert all(sorted(ranked) == list(range(1, 11)) and len(set(ranked.values())) == 10 for ranked in found.values())
+    few = answerers.recommend_answerers(
+        posts.withColumn("owner_user_id", F.lit(1).cast("long")), given.where("owner_user_id < 103"),
+        posts.select("question_id", "tag_id").where(F.lit(False)),
+    )
+    assert {r.user_id for r in few.collect()} == {100, 101, 102}
+    assert answerers.recommend_answerers(posts, given.where(F.lit(False)), posts.select("question_id", "tag_id")).count() == 0
+
+
+def test_answerer_recommendations_hit_and_repeat(spark):
+    source = data_dir("sf0.01")
+    star, named = Star(spark, source), runners.recommend_answerers(spark, source)
+    asked = star.fact_questions.select("question_id", F.col("owner_user_id").alias("asker"))
+    given = star.fact_answers.select("question_id", F.col("owner_user_id").alias("user_id"), "creation_date", "answer_id")
+    others = given.join(asked, "question_id").where("user_id <> asker OR asker IS NULL").where("user_id IS NOT NULL")
+    popular = given.where("creation_date < '2021-01-01'").groupBy("user_id").agg(F.countDistinct("answer_id").alias("n"))
+    busiest = [r.user_id for r in popular.where("user_id IS NOT NULL").orderBy(F.desc("n"), "user_id").limit(10).collect()]
+    new = others.join(named.select("question_id").distinct(), "question_id", "left_semi")
+    hits = new.join(named, ["question_id", "user_id"]).select("question_id").distinct().count()
+    baseline = new.where(F.col("user_id").isin(busiest)).select("question_id").distinct().count()
+    assert hits >= 0.8 * baseline > 0
+    assert sorted(named.collect()) == sorted(runners.recommend_answerers(spark, source).collect())
