@@ -3,9 +3,11 @@
 Vectors are grouped around centroids fitted on a sample. A vector near a
 boundary is kept in the lists of several centroids. For a query, a search
 through the neighbour graph of the centroids selects the lists whose centroids
-lie within a fixed ratio of the nearest one's distance, and only those lists are
-compared. Lists are dealt to cells of bounded size, so one dense region neither
-fills a task's memory nor leaves the work to one machine.
+lie within a ratio of the nearest one's distance, and only those lists are
+compared. The ratio is measured: for some queries the true neighbours are found
+by comparing them with everything, and the ratio is the least that would have
+reached most of them. Clustered vectors so need few lists; vectors without any
+structure need many, because no index can tell where their neighbours lie.
 """
 
 from __future__ import annotations
@@ -18,16 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qastar.operators import top_per_group
 from qastar.session import stored
 
 #: Most vectors that centroids are fitted on, vectors a list aims at, most lists.
 SAMPLE_ROWS, LIST_ROWS, MAX_LISTS = 20_000, 256, 4096
-#: A vector joins lists up to this ratio of its nearest centroid's distance, at
-#: most COPIES; a query reads all lists up to its own ratio, at least LEAST_LISTS.
-STORE_RATIO, COPIES, SEARCH_RATIO, LEAST_LISTS = 1.25, 3, 1.28, 8
+#: A vector joins at most COPIES lists, up to this ratio of its nearest centroid's distance.
+STORE_RATIO, COPIES = 1.03, 2
+#: Queries whose true neighbours are looked up, and the share of these to be reached.
+TUNING_QUERIES, REACHED = 256, 0.97
 #: Vectors of a cell, and queries that one task compares with them.
 CELL_ROWS, CELL_QUERIES = 16_384, 16_384
-_DEGREE = 24
+#: Neighbours of a centroid in the graph, centroids where a search starts, and
+#: those opened to place a vector.
+_DEGREE, _ENTRIES, _PLACING_STEPS = 24, 64, 6
 
 
 class Centroids:
@@ -37,22 +43,32 @@ class Centroids:
         self.longest = longest
         points = self.lift(sample)
         centres = points[np.random.default_rng(1).permutation(len(points))[:lists]]
-        share = len(points) / lists
-        penalty = np.zeros(lists)
-        for _ in range(15):
-            near = self._squares(points, centres) + penalty
-            own = near.argmin(axis=1)
+        share, penalty = len(points) / lists, np.zeros(lists, np.float32)
+        for _ in range(12):
+            own, away = self._owners(points, centres, penalty)
             sizes = np.bincount(own, minlength=lists)
-            for c in np.flatnonzero(sizes):
-                centres[c] = points[own == c].mean(axis=0)
+            order = np.argsort(own, kind="stable")
+            used = np.flatnonzero(sizes)
+            starts = np.searchsorted(own[order], used)
+            centres[used] = np.add.reduceat(points[order], starts) / sizes[used, None]
             # Full lists become less attractive, so that sizes even out.
-            penalty += 0.02 * near.min(axis=1).mean() * np.clip(sizes / share - 1, -1, 2)
+            penalty += np.float32(0.02 * away) * np.clip(sizes / share - 1, -1, 2).astype(np.float32)
         self.centres = centres
-        between = self._squares(centres, centres)
         degree = min(_DEGREE, lists)
-        self._links = np.argpartition(between, degree - 1, axis=1)[:, :degree]
+        near = [np.argpartition(self.squares(part), degree - 1, axis=1)[:, :degree]
+                for part in np.array_split(centres, -(-lists // 1024))]
         # A ring through all centroids keeps the graph connected.
-        self._links = np.column_stack([self._links, np.roll(np.arange(lists), 1)])
+        self._links = np.column_stack([np.concatenate(near), np.roll(np.arange(lists), 1)])
+
+    @staticmethod
+    def _owners(points: np.ndarray, centres: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
+        """Each point's centroid, and the mean squared distance; in parts, to bound memory."""
+        own, away, lengths = [], 0.0, (centres**2).sum(axis=1)
+        for part in np.array_split(points, -(-len(points) // 2048)):
+            near = lengths + penalty - 2 * part @ centres.T
+            own.append(near.argmin(axis=1))
+            away += float((near.min(axis=1) + (part**2).sum(axis=1)).sum())
+        return np.concatenate(own), max(away / len(points), 1e-9)
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
         """One more component makes all vectors equally long, so that the largest
@@ -61,42 +77,49 @@ class Centroids:
         rest = np.sqrt(np.clip(1 - (scaled**2).sum(axis=1), 0, None))
         return np.column_stack([scaled, rest]).astype(np.float32)
 
-    @staticmethod
-    def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
-
-    def within(self, points: np.ndarray, ratio: float, least: int) -> np.ndarray:
-        """Squared distances to the centroids that the graph search reaches, else infinity.
-
-        Every step opens, for each point, the nearest centroid not yet opened,
-        until ``least`` are open and the next is beyond ``ratio``.
+    def squares(self, points: np.ndarray, entries: slice = slice(None)) -> np.ndarray:
+        """Squared distances of points to centroids."""
+        centres = self.centres[entries]
+        apart = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
+        return np.maximum(apart, 0)
+
+    def nearest(self, points: np.ndarray, ratio: float, most: int, steps: int,
+                sizes: np.ndarray | None = None, need: int = 0) -> list[np.ndarray]:
+        """For each point, at most ``most`` lists within ``ratio`` of its nearest centroid.
+
+        A search begins at the nearest of some fixed centroids. Every step opens,
+        for each point, the nearest centroid not yet opened and measures its
+        neighbours; it ends after ``steps``, or when that centroid is beyond the
+        ratio. With the ``sizes`` of the lists, those opened until they hold
+        ``need`` vectors are chosen whatever their distance.
         """
-        rows = np.arange(len(points))
+        held, forced = np.zeros(len(points), np.int64), np.zeros((len(points), len(self.centres)), bool)
         known = np.full((len(points), len(self.centres)), np.inf, np.float32)
-        opened = np.zeros(known.shape, bool)
-        known[:, 0] = ((points - self.centres[0]) ** 2).sum(axis=1)
-        for step in range(len(self.centres)):
-            best = np.where(opened[rows], np.inf, known[rows]).argmin(axis=1)
-            limit = known[rows].min(axis=1) * ratio**2
-            open_ones = np.isfinite(known[rows, best]) & ~opened[rows, best]
-            open_ones &= (known[rows, best] <= limit) | (step < least)
-            rows, best = rows[open_ones], best[open_ones]
+        known[:, :_ENTRIES] = self.squares(points, slice(_ENTRIES))
+        waiting, rows = known.copy(), np.arange(len(points))
+        for _ in range(min(steps, len(self.centres))):
+            best = waiting[rows].argmin(axis=1)
+            on = waiting[rows, best] <= known[rows].min(axis=1) * ratio**2
+            if need:
+                short = (held[rows] < need) & np.isfinite(waiting[rows, best])
+                forced[rows[short], best[short]] = True
+                held[rows] += sizes[best]
+                on |= short
+            rows, best = rows[on], best[on]
             if not len(rows):
                 break
-            opened[rows, best] = True
             links = self._links[best]
             apart = self.centres[links] - points[rows][:, None, :]
-            known[rows[:, None], links] = np.einsum("ijk,ijk->ij", apart, apart)
-        return known
-
-    def nearest(self, points: np.ndarray, ratio: float, least: int, most: int) -> list[np.ndarray]:
-        """The chosen lists of each point, nearest first."""
-        known = self.within(points, ratio, max(least, most if most < 16 else least))
-        order = np.argsort(known, axis=1)[:, :most]
-        ranked = np.take_along_axis(known, order, axis=1)
-        keep = ranked <= ranked[:, :1] * ratio**2
-        keep[:, :least] = np.isfinite(ranked[:, :least])
-        return [o[k] for o, k in zip(order, keep)]
+            found, at = np.einsum("ijk,ijk->ij", apart, apart), rows[:, None]
+            fresh = np.isinf(known[at, links])
+            known[at, links] = found
+            waiting[at, links] = np.where(fresh, found, waiting[at, links])
+            waiting[rows, best] = np.inf
+        within = (known <= known.min(axis=1, keepdims=True) * ratio**2) | forced
+        if most >= len(self.centres):
+            return [np.flatnonzero(row) for row in within]
+        order = np.argsort(np.where(within, known, np.inf), axis=1)[:, :most]
+        return [o[w[o]] for o, w in zip(order, within)]
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -136,13 +159,15 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     lists = int(min(max(1, count // LIST_ROWS), MAX_LISTS, len(points)))
     index = Centroids(points, lists, longest)
 
-    entries = stored(_route(rows, index, STORE_RATIO, 1, COPIES), "posting-lists")
+    entries = stored(_route(rows, index, STORE_RATIO, COPIES, _PLACING_STEPS), "posting-lists")
     queries = rows.where(is_query(F.col("vec_id")))
-    probes = _route(queries, index, SEARCH_RATIO, LEAST_LISTS, lists)
+    ratio = _measured_ratio(entries, queries, index, k)
     # One number for each of at most MAX_LISTS lists.
     sizes = np.zeros(lists, int)
     for row in entries.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
+    # Enough for ``k`` others, even if every vector is met in COPIES lists.
+    probes = _route(queries, index, ratio, lists, lists, sizes, COPIES * (k + 1))
     cells = _cells(sizes)
     found = _compare(entries, probes, cells, k)
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k)
@@ -158,7 +183,45 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     )
 
 
-def _route(rows: DataFrame, index: Centroids, ratio: float, least: int, most: int) -> DataFrame:
+def _measured_ratio(entries: DataFrame, queries: DataFrame, index: Centroids, k: int) -> float:
+    """The distance ratio within which REACHED of the true neighbours of some queries lie."""
+    # At most TUNING_QUERIES rows, those with the smallest hashes.
+    chosen = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TUNING_QUERIES).toPandas()
+    if not len(chosen):
+        return 1.0
+    asked, ids, width = np.stack(chosen["v"].to_numpy()), chosen["vec_id"].to_numpy(), k * COPIES
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best finds of every chosen query in all rows of a task."""
+        scores = np.full((len(ids), width), -np.inf)
+        found = np.full((len(ids), width, 2), -1, np.int64)
+        for batch in batches:
+            vectors = np.stack(batch.column("v").to_numpy(zero_copy_only=False))
+            place = np.column_stack([batch.column("vec_id").to_numpy(), batch.column("list").to_numpy()])
+            now = np.where(place[:, 0] == ids[:, None], -np.inf, asked @ vectors.T)
+            scores = np.column_stack([scores, now])
+            best = np.argpartition(-scores, width - 1, axis=1)[:, :width]
+            every = np.concatenate([found, np.broadcast_to(place, (len(ids), *place.shape))], axis=1)
+            scores = np.take_along_axis(scores, best, axis=1)
+            found = np.take_along_axis(every, best[:, :, None], axis=1)
+        at = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(at[0]), pa.array(found[at][:, 0]), pa.array(found[at][:, 1]), pa.array(scores[at])],
+            ["query", "vec_id", "list", "score"],
+        )
+
+    hits = entries.mapInArrow(compare, "query long, vec_id long, list long, score double")
+    near = hits.groupBy("query", "vec_id").agg(F.max("score").alias("score"), F.collect_set("list").alias("lists"))
+    near = top_per_group(near, ["query"], [F.col("score").desc(), "vec_id"], k).toPandas()
+    away = np.sqrt(index.squares(index.lift(asked)))
+    away /= np.maximum(away.min(axis=1, keepdims=True), 1e-6)
+    needed = [away[query, lists].min() for query, lists in zip(near["query"], near["lists"])]
+    # A little more, for rounding.
+    return float(np.quantile(needed, REACHED)) * 1.0001 if needed else 1.0
+
+
+def _route(rows: DataFrame, index: Centroids, ratio: float, most: int, steps: int,
+           sizes: np.ndarray | None = None, need: int = 0) -> DataFrame:
     """(list, vec_id, v): every vector once for each of its lists."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +229,7 @@ def _route(rows: DataFrame, index: Centroids, ratio: float, least: int, most: in
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 vectors = np.stack(part.column("v").to_numpy(zero_copy_only=False))
-                chosen = index.nearest(index.lift(vectors), ratio, least, most)
+                chosen = index.nearest(index.lift(vectors), ratio, most, steps, sizes, need)
                 at = np.repeat(np.arange(part.num_rows), [len(c) for c in chosen])
                 copies = part.take(pa.array(at))
                 yield pa.RecordBatch.from_arrays(
@@ -226,23 +289,33 @@ def _compare(entries: DataFrame, probes: DataFrame, cells: list, k: int) -> Data
 
 
 def _search_cell(stock: pd.DataFrame, queries: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The best ``k`` of each query among the vectors of the lists that it reads."""
+    stock = stock.sort_values("list", kind="stable")
     ids, first, own = np.unique(stock["vec_id"].to_numpy(), return_index=True, return_inverse=True)
     vectors = np.stack(stock["v"].to_numpy()[first])
-    numbers, list_at = np.unique(stock["list"].to_numpy(), return_inverse=True)
-    holds = np.zeros((len(numbers), len(ids)), np.float32)
-    holds[list_at, own] = 1
+    quick = vectors.astype(np.float32)
+    numbers, starts = np.unique(stock["list"].to_numpy(), return_index=True)
+    members = np.split(own, starts[1:])
+    longest = np.sqrt((vectors**2).sum(axis=1).max())
+    width = min(k, len(ids))
     for start in range(0, len(queries), 256):
         part = queries.iloc[start:start + 256]
-        asked = np.stack(part["v"].to_numpy())
-        reads = np.stack([np.isin(numbers, lists) for lists in part["lists"]]).astype(np.float32)
-        scores = np.where(reads @ holds > 0, asked @ vectors.T, -np.inf)
-        scores[ids == part["vec_id"].to_numpy()[:, None]] = -np.inf
-        last = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        # A margin for rounding: the final scores are summed the same way for every pair.
-        row, column = np.nonzero((scores >= last[:, None] - 1e-9) & np.isfinite(scores))
+        asked, asking = np.stack(part["v"].to_numpy()), part["vec_id"].to_numpy()
+        at = np.repeat(np.arange(len(part)), part["lists"].map(len))
+        reads = np.concatenate(part["lists"].to_numpy())
+        order = np.argsort(reads, kind="stable")
+        at, reads = at[order], reads[order]
+        scores, brief = np.full((len(part), len(ids)), -np.inf, np.float32), asked.astype(np.float32)
+        for number, columns in zip(numbers, members):
+            readers = at[slice(*np.searchsorted(reads, [number, number + 1]))]
+            if len(readers):
+                scores[readers[:, None], columns] = brief[readers] @ quick[columns].T
+        scores[ids == asking[:, None]] = -np.inf
+        last = np.partition(scores, -width, axis=1)[:, -width]
+        # A margin for rounding: the final scores are summed in double precision.
+        margin = 1e-5 * longest * np.sqrt((asked**2).sum(axis=1))
+        row, column = np.nonzero((scores >= (last - margin)[:, None]) & np.isfinite(scores))
         exact = (asked[row] * vectors[column]).sum(axis=1)
-        found = pd.DataFrame(
-            {"query_id": part["vec_id"].to_numpy()[row], "vec_id": ids[column], "score": exact}
-        )
+        found = pd.DataFrame({"query_id": asking[row], "vec_id": ids[column], "score": exact})
         found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         yield found.groupby("query_id").head(k)

@@ -101,3 +101,34 @@ def test_vector_search_recall_and_odd_vectors(spark):
     few = vector_search.nearest_neighbours(vectors.where("vec_id < 5"), lambda i: i % 20 == 0)
     assert few.count() == 4
     assert vector_search.nearest_neighbours(vectors.where(F.lit(False)), lambda i: i % 20 == 0).count() == 0
+
+
+def test_search_of_clustered_vectors_reads_few_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 64)
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(60, 16)) * 4
+    points = centres[rng.integers(0, 60, 6000)] + rng.normal(size=(6000, 16)) * 0.3
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[0] = -points[1:].mean(axis=0) * 20  # far from all others, yet it has neighbours
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    reads, route = [], vector_search._route
+
+    def counted(rows, index, *settings):
+        routed = route(rows, index, *settings)
+        if len(settings) > 3:
+            lists = len(index.centres)
+            reads.append(routed.count() / rows.count() / lists)
+        return routed
+
+    monkeypatch.setattr(vector_search, "_route", counted)
+    found = {}
+    for r in vector_search.nearest_neighbours(vectors, lambda i: i % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == set(range(0, 6000, 20)) and all(len(ids) == 20 for ids in found.values())
+    hits = 0
+    for q, ids in found.items():
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & ids)
+    assert hits / (20 * len(found)) >= 0.95
+    assert len(reads) == 1 and reads[0] < 0.3
