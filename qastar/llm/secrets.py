@@ -1,11 +1,12 @@
 """Secret scan: known credential forms, and strings of high entropy.
 
-Candidate strings are long runs of key characters. Within each, a window slides
-over every stretch of one alphabet, so a key is judged by its own characters and
-not by a name or path before it. The window keeps the count of every character,
-so each step updates its Shannon entropy from the two counts that change. Where
-it reaches the alphabet's threshold, the window is part of a secret, unless the
-allow-list names the candidate as something harmless.
+Candidate strings are long runs of key characters. Words, short numbers and
+UUIDs between their separators are taken out first, so that neither paths nor
+names count, and a key is judged without the name before it. In what is left, a
+window slides over every stretch of one alphabet. It keeps the count of every
+character, so each step updates its Shannon entropy from the two counts that
+change. Where it reaches the alphabet's threshold, the window is part of a
+secret, unless the allow-list names the string as something harmless.
 """
 
 from __future__ import annotations
@@ -60,11 +61,20 @@ _STRETCHES = [
     ), window, kinds, least)
     for characters, window, kinds, least in ALPHABETS
 ]
-#: Candidates that are no secrets: UUIDs, numbers, words or paths without digits,
-#: and placeholders.
+#: Parts of candidates that belong to no secret: UUIDs, and between separators
+#: words, also joined as in camelCase or followed by a short number, and short
+#: numbers, also with a letter or two, and sizes. Parts of one or two characters may belong to a key.
+#: Repeats never give characters back, so long runs take linear time.
+PLAIN_PARTS = re.compile(
+    rb"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    rb"|(?=[0-9A-Za-z]{3})(?:(?:[A-Z]?[a-z]{2,}+|(?>[A-Z]{2,}(?![a-z])))++[0-9]{0,4}+|[A-Za-z]{0,2}[0-9]{1,8}[a-z]?|[0-9]{1,4}x[0-9]{1,4})"
+    rb")(?![0-9A-Za-z+])"
+)
+# What every window must hold: parts that are all shorter are codes and abbreviations.
+_CORE = re.compile(rb"[A-Za-z0-9+]{8}")
+#: Strings that are no secrets: those without digits or without letters, and placeholders.
 ALLOWED = re.compile(
-    rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    rb"|[0-9+/_=-]+"
+    rb"[0-9+/_=-]+"
     rb"|[A-Za-z+/_=-]+"
     rb"|.*(?i:example|placeholder|changeme|redacted|dummy|xxxxxx).*"
 )
@@ -89,24 +99,28 @@ def entropy_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
     """(start, end, kind) of the stretches whose windows reach their alphabet's threshold."""
     if b"x" * SHORT_WINDOW not in flat.translate(_RUN_TABLE):
         return
-    for found in _CANDIDATE.finditer(flat):
-        if ALLOWED.fullmatch(found[0]):
-            continue
-        begin = end = None
-        for start, stop in sorted(_secret_windows(found[0])):
-            if end is not None and start > end:
-                yield found.start() + begin, found.start() + end, 3
-                begin = end = None
-            begin, end = start if begin is None else begin, max(stop, end or 0)
-        if begin is not None:
-            yield found.start() + begin, found.start() + end, 3
+    for candidate in _CANDIDATE.finditer(flat):
+        rest = PLAIN_PARTS.sub(lambda part: b"." * len(part[0]), candidate[0])
+        for found in _CANDIDATE.finditer(rest):
+            if ALLOWED.fullmatch(found[0]):
+                continue
+            offset, begin, end = candidate.start() + found.start(), None, None
+            for start, stop in sorted(_secret_windows(found[0])):
+                if end is not None and start > end:
+                    yield offset + begin, offset + end, 3
+                    begin = end = None
+                begin, end = start if begin is None else begin, max(stop, end or 0)
+            if begin is not None:
+                yield offset + begin, offset + end, 3
 
 
 def _secret_windows(candidate: bytes) -> Iterator[tuple[int, int]]:
     for pattern, window, kinds, least in _STRETCHES:
         for stretch in pattern.finditer(candidate):
             for start, entropy in enumerate(window_entropies(stretch[0], window), stretch.start()):
-                if entropy >= least and _kinds(candidate[start:start + window]) >= kinds:
+                if entropy < least or not _CORE.search(candidate, start, start + window):
+                    continue
+                if _kinds(candidate[start:start + window]) >= kinds:
                     yield start, start + window
 
 
