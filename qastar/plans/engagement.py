@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qastar.functions import utc_month
+from qastar.functions import utc_month, utc_year
 from qastar.plans.staging import FIRST_YEAR, LAST_YEAR
 
 
@@ -153,3 +153,22 @@ def user_retention_cohorts(
         "join_month", "month", "users", counted.alias("returning_users"),
         (counted / F.col("users")).alias("share"),
     )
+
+
+def first_question_outcomes(fact_questions: DataFrame, answer_response_times: DataFrame) -> DataFrame:
+    """Per year of users' first questions: how many asked again, by whether it was answered within a day."""
+    first = (
+        fact_questions.where(F.col("owner_user_id").isNotNull())
+        .groupBy("owner_user_id")
+        .agg(F.min(F.struct("creation_date", "question_id")).alias("first"), F.count(F.lit(1)).alias("asked"))
+        .select("first.question_id", utc_year("first.creation_date").alias("year"), "asked")
+    )
+    times = answer_response_times.select("question_id", "hours_to_first_answer")
+    within_day = F.coalesce(F.col("hours_to_first_answer") <= 24, F.lit(False))
+    again = F.count_if(F.col("asked") > 1)
+    return (
+        first.join(times, "question_id", "left")
+        .groupBy("year", within_day.alias("answered_within_day"))
+        .agg(F.count(F.lit(1)).alias("users"), again.alias("asked_again"),
+             (again / F.count(F.lit(1))).alias("return_rate"))
+    )

@@ -145,7 +145,10 @@ def load_raw(
     slices = {
         name: landing.slice_schemas(spark, warehouse.landing(name), years) for name in POST_SOURCES
     }
-    frames = {name: landing.load_years(spark, warehouse.landing(name), years) for name in POST_SOURCES}
+    frames = {
+        name: landing.load_years(spark, warehouse.landing(name), years, slices[name])
+        for name in POST_SOURCES
+    }
     for name in SNAPSHOT_SOURCES:
         frames[name] = landing.load_snapshot(spark, warehouse.landing(name), ds)
         slices[name] = {ds: frames[name].schema}

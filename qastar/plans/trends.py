@@ -9,6 +9,8 @@ tag costs one partial row per task before the exchange.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,60 @@ def tag_cooccurrence(tagged_questions: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("questions"))
     )
+
+
+# Cost of every further period: the higher it is, the stronger a break must be.
+BREAK_COST = 5.0
+
+
+def periods_of_steady_share(counts: np.ndarray, totals: np.ndarray, break_cost: float) -> list[tuple[int, int]]:
+    """(first, last) month of each period when a series is cut where its share changes.
+
+    A period of ``c`` of ``n`` questions costs ``-c * ln(c / n)``, and every cut
+    ``break_cost``; the cheapest way to cut up to each month extends one to an
+    earlier month.
+    """
+    months = len(counts)
+    c, n = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (counts, totals))
+    best, start = np.full(months + 1, -break_cost), np.zeros(months + 1, int)
+    for end in range(1, months + 1):
+        held, asked = c[end] - c[:end], n[end] - n[:end]
+        cost = -held * np.log(np.where(held > 0, held, asked) / asked)
+        whole = best[:end] + break_cost + cost
+        start[end] = whole.argmin()
+        best[end] = whole[start[end]]
+    periods, end = [], months
+    while end:
+        periods.append((start[end], end - 1))
+        end = start[end]
+    return periods[::-1]
+
+
+def tag_trend_breaks(
+    fact_questions: DataFrame, tagged_questions: DataFrame, break_cost: float = BREAK_COST
+) -> DataFrame:
+    """Per tag, the periods between lasting changes of its share of all questions.
+
+    Growth of the whole site is no break. Every tag's periods cover all months in
+    which anything was asked; a steady tag has one. Each tag is one small group of
+    monthly counts, however many questions it has.
+    """
+    # One row a month.
+    site = fact_questions.groupBy(utc_month("creation_date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    site = site.where("month IS NOT NULL").orderBy("month").toPandas()
+    months, totals = site["month"].tolist(), site["n"].to_numpy()
+    place = {month: i for i, month in enumerate(months)}
+
+    def cut(tag: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(len(months), np.int64)
+        counts[tag["month"].map(place)] = tag["questions"]
+        rows = []
+        for first, last in periods_of_steady_share(counts, totals, break_cost):
+            held = int(counts[first:last + 1].sum())
+            share = held / int(totals[first:last + 1].sum())
+            rows.append((tag["tag_id"].iat[0], tag["tag_name"].iat[0], months[first], months[last], held, share))
+        return pd.DataFrame(rows, columns=["tag_id", "tag_name", "first_month", "last_month", "questions", "share"])
+
+    return questions_per_tag_month(tagged_questions).groupBy("tag_id").applyInPandas(
+        cut, "tag_id long, tag_name string, first_month date, last_month date, questions long, share double"
+    )

@@ -134,6 +134,12 @@ def tag_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.tag_cooccurrence(Star(spark, source_dir).tagged_questions)
 
 
+def tag_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tag, the periods between lasting changes of its share of all questions."""
+    star = Star(spark, source_dir)
+    return trends.tag_trend_breaks(star.fact_questions, star.tagged_questions)
+
+
 # Question quality -------------------------------------------------------------
 def tag_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Acceptance rate, mean score and mean days active per tag."""
@@ -176,6 +182,13 @@ def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.user_retention_cohorts(star.dim_users, star.fact_questions, star.fact_answers)
 
 
+def first_question_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether users ask again, by how soon their first question was answered."""
+    star = Star(spark, source_dir)
+    times = response.answer_response_times(star.fact_questions, star.fact_answers)
+    return engagement.first_question_outcomes(star.fact_questions, times)
+
+
 # Joins across the star -----------------------------------------------------------
 def answers_with_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staged answer with its question's attributes."""
@@ -369,10 +382,9 @@ def _load_posts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     star = Star(spark, source_dir)
     warehouse = _warehouse(spark, f"load-{name}")
     landing.export_by_year(star.source(name), warehouse.landing(name), refresh.DEFAULT_YEARS)
-    checks.check_slices(
-        name, landing.slice_schemas(spark, warehouse.landing(name), refresh.DEFAULT_YEARS)
-    )
-    loaded = landing.load_years(spark, warehouse.landing(name), refresh.DEFAULT_YEARS)
+    slices = landing.slice_schemas(spark, warehouse.landing(name), refresh.DEFAULT_YEARS)
+    checks.check_slices(name, slices)
+    loaded = landing.load_years(spark, warehouse.landing(name), refresh.DEFAULT_YEARS, slices)
     store.write_table(spark, loaded, warehouse.raw(name))
     return store.read_table(spark, warehouse.raw(name))
 

@@ -3,7 +3,8 @@ loads that read exactly the requested slices back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,10 @@ from pyspark.sql import types as T
 from qastar.functions import in_years, utc_year
 
 
+# Year directories whose schemas are read at the same time.
+PARALLEL_READS = 8
+
+
 class MissingSliceError(FileNotFoundError):
     """A requested year slice or snapshot was never landed."""
 
@@ -90,19 +95,28 @@ def _read_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def slice_schemas(spark: SparkSession, path: str, years: Sequence[int]) -> dict[int, T.StructType]:
     """The schema of each requested year directory; a missing one raises ``MissingSliceError``."""
-    return {y: _read_existing(spark, [year_dir(path, y)]).schema for y in sorted(set(years))}
+    years = sorted(set(years))
+    with ThreadPoolExecutor(PARALLEL_READS) as pool:
+        schemas = pool.map(lambda y: _read_existing(spark, [year_dir(path, y)]).schema, years)
+        return dict(zip(years, schemas))
 
 
-def load_years(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:
+def load_years(
+    spark: SparkSession,
+    path: str,
+    years: Sequence[int],
+    schemas: Mapping[int, T.StructType] | None = None,
+) -> DataFrame:
     """Exactly the requested year directories as one table.
 
     Leaf directories are read directly, so no ``year`` column is added, other
     year directories (a stray ``year=2030``) are never listed, duplicates stay,
     and a requested year that was never landed raises ``MissingSliceError``. A
     column that only some years have is NULL in the others; ``checks.check_slices``
-    tells beforehand whether a declared one is missing.
+    tells beforehand whether a declared one is missing. ``schemas`` are those of
+    ``slice_schemas``, if they are known already.
     """
-    schemas = slice_schemas(spark, path, years)
+    schemas = schemas or slice_schemas(spark, path, years)
     fields = {field.name: field for schema in schemas.values() for field in schema.fields}
     return spark.read.schema(T.StructType(list(fields.values()))).parquet(
         *[year_dir(path, y) for y in schemas]

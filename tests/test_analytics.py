@@ -1,13 +1,16 @@
 """Analytics, join and data-quality queries against their reference SQL."""
 
+import itertools
+import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 
 from qastar import runners
 from qastar.operators import with_median
-from qastar.plans import relations, response
+from qastar.plans import relations, response, trends
 from qastar.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
@@ -27,6 +30,7 @@ QUERIES = [
     "monthly_post_volume",
     "active_users_per_month",
     "user_retention_cohorts",
+    "first_question_outcomes",
     "answers_with_questions",
     "questions_with_owners",
     "answer_response_times",
@@ -101,3 +105,41 @@ def test_unanswered_questions_count_as_waiting(spark):
     found = response.time_to_answer_survival(tagged, times, runners.OBSERVED_UNTIL).orderBy("hours").collect()
     assert [(r.hours, r.at_risk, r.answered) for r in found] == [(1, 4, 1), (4, 3, 1), (9, 1, 1)]
     assert [round(r.share_waiting, 9) for r in found] == [0.75, 0.5, 0.0]
+
+
+def series_cost(counts, totals, cuts):
+    """Cost of cutting a series before the given months, summed term by term."""
+    bounds = [0, *cuts, len(counts)]
+    cost = trends.BREAK_COST * len(cuts)
+    for a, b in itertools.pairwise(bounds):
+        c, n = sum(counts[a:b]), sum(totals[a:b])
+        cost -= c * math.log(c / n) if c else 0
+    return cost
+
+
+def test_series_are_cut_at_the_least_cost():
+    rng = random.Random(4)
+    for _ in range(30):
+        totals = [rng.randrange(20, 90) for _ in range(9)]
+        counts = [rng.randrange(0, n // rng.choice((2, 9))) for n in totals]
+        periods = trends.periods_of_steady_share(np.array(counts), np.array(totals), trends.BREAK_COST)
+        assert [a for a, _ in periods] == [0, *(b + 1 for _, b in periods[:-1])] and periods[-1][1] == 8
+        best = min(series_cost(counts, totals, cuts)
+                   for k in range(9) for cuts in itertools.combinations(range(1, 9), k))
+        assert math.isclose(series_cost(counts, totals, [a for a, _ in periods[1:]]), best)
+
+
+def test_planted_trend_breaks_are_found(spark):
+    source = runners.tag_trend_breaks(spark, data_dir("sf0.001")).toPandas()
+    assert (source.groupby("tag_id")["first_month"].min() == source["first_month"].min()).all()
+    # Forty months of a growing site: one tag keeps its share, the other one triples it in month 25.
+    months = spark.range(40).selectExpr("id AS m", "add_months(date'2015-01-01', int(id)) AS month")
+    asked = months.selectExpr("*", "explode(sequence(1, 300 + 10 * m)) AS n").selectExpr(
+        "m * 10000 + n AS question_id", "m", "n", "timestamp(month) AS creation_date"
+    )
+    steady = asked.where("n % 10 = 0").selectExpr("*", "1L AS tag_id", "'steady' AS tag_name")
+    rising = asked.where("n % 20 < IF(m < 25, 1, 3)").selectExpr("*", "2L AS tag_id", "'rising' AS tag_name")
+    found = trends.tag_trend_breaks(asked, steady.unionByName(rising)).orderBy("tag_id", "first_month").collect()
+    assert [(r.tag_name, str(r.first_month), str(r.last_month)) for r in found] == [
+        ("steady", "2015-01-01", "2018-04-01"), ("rising", "2015-01-01", "2017-01-01"), ("rising", "2017-02-01", "2018-04-01")
+    ]
