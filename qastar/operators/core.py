@@ -9,7 +9,7 @@ ranking window followed by a rank filter, which Spark plans as a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,17 +25,6 @@ def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns, keeping their order and the columns not named."""
-    return df.select(
-        *[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns]
-    )
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
