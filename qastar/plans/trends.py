@@ -128,6 +128,33 @@ def tag_cooccurrence(tagged_questions: DataFrame) -> DataFrame:
     )
 
 
+def tag_adoption_flows(tagged_questions: DataFrame) -> DataFrame:
+    """Per year, how many users first asked about one tag after using another the year before.
+
+    Questions become one row per user, tag and year before anything is joined,
+    so a busy user counts by the tags they use and not by their questions.
+    """
+    used = (
+        tagged_questions.where(F.col("owner_user_id").isNotNull())
+        .select("owner_user_id", "tag_id", "tag_name", utc_year("creation_date").alias("year"))
+        .distinct()
+    )
+    before = used.select(
+        "owner_user_id",
+        (F.col("year") + 1).alias("year"),
+        F.col("tag_id").alias("from_tag_id"),
+        F.col("tag_name").alias("from_tag_name"),
+    )
+    adopted = used.groupBy(
+        "owner_user_id", F.col("tag_id").alias("to_tag_id"), F.col("tag_name").alias("to_tag_name")
+    ).agg(F.min("year").alias("year"))
+    return (
+        adopted.join(before, ["owner_user_id", "year"])
+        .groupBy("year", "from_tag_id", "from_tag_name", "to_tag_id", "to_tag_name")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+
+
 # Cost of every further period: the higher it is, the stronger a break must be.
 BREAK_COST = 5.0
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from qastar import schemas
 from qastar.operators import number_rows, total_order
+from qastar.functions import utc_instant
 from qastar.operators.core import union_all
 from qastar.plans import (
     answerers,
@@ -34,6 +35,8 @@ from qastar.plans import (
     relations,
     reports,
     response,
+    revisions,
+    search,
     similarity,
     staging,
     trends,
@@ -134,6 +137,11 @@ def tag_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.tag_cooccurrence(Star(spark, source_dir).tagged_questions)
 
 
+def tag_adoption_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tags that users asked about in the year before they first asked about another."""
+    return trends.tag_adoption_flows(Star(spark, source_dir).tagged_questions)
+
+
 def tag_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tag, the periods between lasting changes of its share of all questions."""
     star = Star(spark, source_dir)
@@ -690,3 +698,18 @@ def recommend_answerers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten likely answerers for each 2021-2022 question, learned from older answers."""
     star = Star(spark, source_dir)
     return answerers.recommend_answerers(star.fact_questions, star.fact_answers, star.bridge_question_tags)
+
+
+# Search and history of texts ---------------------------------------------------------
+def question_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten questions from before 2022 that best match each title asked in 2022."""
+    questions = Star(spark, source_dir).stg_questions
+    older = questions.where(F.col("creation_date") < utc_instant("2022-01-01"))
+    newer = questions.where(F.col("creation_date") >= utc_instant("2022-01-01"))
+    index = search.build_index(older.select("id", search.question_text().alias("text")))
+    return search.search(index, newer.select(F.col("id").alias("question_id"), F.col("title").alias("text")))
+
+
+def question_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that each new version of a question removed and added."""
+    return revisions.question_revisions(Star(spark, source_dir).raw_questions)

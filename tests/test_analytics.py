@@ -20,6 +20,7 @@ QUERIES = [
     "tag_yearly_growth",
     "top_tags_per_year",
     "tag_cooccurrence",
+    "tag_adoption_flows",
     "tag_quality",
     "unmatched_tag_tokens",
     "question_edit_lag",
