@@ -6,6 +6,10 @@ triangle inequality, a fingerprint on the outer side can only have inner
 neighbours within ``r`` bits if its own distance exceeds the node's by at most
 ``r``; those near the boundary are sent to both sides. So every pair within
 ``r`` bits meets in some leaf, and each leaf is searched on its own.
+
+Every level of a tree copies more boundary fingerprints, so a tree over the whole
+table would copy more the larger it is. Fingerprints are therefore grouped by
+parts of their bits first, and trees search within the groups.
 """
 
 from __future__ import annotations
@@ -26,8 +30,11 @@ from qastar.session import stored
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-#: Fingerprints that a leaf aims at, and the most that are sampled to fit a tree.
+#: Fingerprints that a leaf and a group aim at, those from which on a group is
+#: split across tasks, and the most that are sampled to fit a tree.
 LEAF_ROWS = 2048
+GROUP_ROWS = 8192
+CROWDED_ROWS = 65_536
 SAMPLE_ROWS = 50_000
 
 
@@ -155,33 +162,56 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """(first, other): links that join all fingerprints within ``max_bits`` bits.
 
-    The tree is fitted on at most SAMPLE_ROWS fingerprints, and every
-    fingerprint is routed through it. Leaves that turn out larger than planned
-    are split again by a tree of their own.
+    Cut into ``max_bits + 1`` blocks, two such fingerprints agree in a whole
+    block. So each is sent to one group per block, chosen by the block's low
+    bits: as many copies at any size. More bits are used as the table grows, and
+    a vantage-point tree searches each group. Groups that are crowded all the
+    same are first split across tasks by a tree fitted on at most SAMPLE_ROWS of
+    their fingerprints.
     """
     rows = distinct.count()
-    sample = distinct.select("bits").sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), SEED)
-    points = np.array([r.bits for r in sample.toLocalIterator()], np.int64).view(np.uint64)
-    tree = VantageTree(points, min(rows / LEAF_ROWS, SAMPLE_ROWS / 16), max_bits)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("bits").to_numpy().view(np.uint64)
-            for leaf, found in enumerate(tree.route(values)):
-                if len(found):
-                    part = batch.take(pa.array(found))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), leaf, np.int32)), *part.columns],
-                        ["leaf", *part.schema.names],
-                    )
-
-    def search(leaf: pd.DataFrame) -> pd.DataFrame:
-        values = leaf["bits"].to_numpy().view(np.uint64)
-        first = leaf["first"].to_numpy()
-        own = VantageTree(values, len(values) / (4 * LEAF_ROWS), max_bits)
+    blocks, width = max_bits + 1, 64 // (max_bits + 1)
+    used = min(width, (rows // GROUP_ROWS).bit_length())
+    keys = [
+        F.shiftrightunsigned("bits", block * width).bitwiseAND(F.lit((1 << used) - 1).cast("long"))
+        + F.lit(block << used)
+        for block in range(blocks if used else 1)
+    ]
+    keyed = distinct.select("bits", "first", F.explode(F.array(*keys)).alias("group"))
+    sizes = keyed.groupBy("group").count().where(F.col("count") > CROWDED_ROWS)
+    # At most one row for each value of a block, and for CROWDED_ROWS fingerprints.
+    crowded = {r["group"]: r["count"] for r in sizes.toLocalIterator()}
+    keyed = keyed.withColumn("leaf", F.lit(0))
+    if crowded:
+        within = keyed.join(F.broadcast(sizes), "group", "left_semi")
+        keyed = _split_crowded(keyed, within, crowded, max_bits)
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        values = group["bits"].to_numpy().view(np.uint64)
+        first = group["first"].to_numpy()
+        own = VantageTree(values, len(values) / LEAF_ROWS, max_bits)
         links = [(first[part[a]], first[part[b]]) for part in own.route(values)
                  for a, b in link_groups(values[part], max_bits)]
         return pd.DataFrame(links, columns=["first", "other"], dtype="int64")
 
-    routed = distinct.select("bits", "first").mapInArrow(route, "leaf int, bits long, first long")
-    return routed.groupBy("leaf").applyInPandas(search, "first long, other long")
+    return keyed.groupBy("group", "leaf").applyInPandas(search, "first long, other long")
+
+
+def _split_crowded(keyed: DataFrame, within: DataFrame, crowded: dict[int, int], max_bits: int) -> DataFrame:
+    """``keyed`` with its rows in crowded groups (``within``) dealt to the leaves of one tree."""
+    names = np.array(sorted(crowded), np.int64)
+    share = min(1.0, SAMPLE_ROWS / sum(crowded.values()))
+    points = np.array([r.bits for r in within.select("bits").sample(share, SEED).toLocalIterator()], np.int64)
+    tree = VantageTree(points.view(np.uint64), min(max(crowded.values()) / GROUP_ROWS, SAMPLE_ROWS / 16), max_bits)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            full = np.isin(batch.column("group").to_numpy(), names)
+            busy = np.flatnonzero(full)
+            leaves = tree.route(batch.column("bits").to_numpy()[busy].view(np.uint64))
+            for leaf, found in enumerate([np.flatnonzero(~full), *(busy[part] for part in leaves)]):
+                columns = batch.take(pa.array(found)).columns[:-1]
+                leaf_column = pa.array(np.full(len(found), leaf, np.int32))
+                yield pa.RecordBatch.from_arrays([*columns, leaf_column], batch.schema.names)
+
+    return keyed.mapInArrow(route, keyed.schema)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from qastar.llm import minhash, simhash, vector_search
@@ -54,6 +55,38 @@ def test_vantage_tree_brings_every_near_pair_together():
     assert together == set(range(500))
 
 
+@pytest.mark.parametrize("crowded", [1 << 16, 200])
+def test_fingerprint_links_match_brute_force_in_groups_and_split_groups(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "LEAF_ROWS", 32)
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 100)
+    monkeypatch.setattr(simhash, "CROWDED_ROWS", crowded)
+    rng = np.random.default_rng(14)
+    values = rng.integers(0, 1 << 63, 1500, dtype=np.uint64)
+    for _ in range(3):  # chains of near copies, one to three bits apart
+        near = values[:400].copy()
+        for _ in range(rng.integers(1, 4)):
+            near ^= np.uint64(1) << rng.integers(0, 64, 400, dtype=np.uint64)
+        values = np.concatenate([near, values])
+    values[-300:] = values[-300:] & ~np.uint64(0xFFFF) | np.uint64(7)  # a hot block
+    values = np.unique(values)
+    label = np.arange(len(values))
+    close = np.bitwise_count(values[:, None] ^ values[None, :]) <= 3
+    while (new := np.where(close, label, len(values)).min(axis=1)).tolist() != label.tolist():
+        label = new
+    rows = [(b, i) for i, b in enumerate(values.view(np.int64).tolist())]
+    links = simhash.near_links(spark.createDataFrame(rows, "bits long, first long"), 3)
+    found = np.arange(len(values))
+    pairs = [tuple(r) for r in links.collect()]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in pairs:
+            if found[a] != found[b]:
+                found[a] = found[b] = min(found[a], found[b])
+                changed = True
+    assert found.tolist() == label.tolist() and len(pairs) > 400
+
+
 def shingles(text):
     words = text.lower().split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or {tuple(words)}
