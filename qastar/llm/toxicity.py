@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qastar.llm.bpe import id_and_text, slices
+from qastar.session import stored
 
 COORDINATES = 1 << 22
 STEM_LETTERS = 5
@@ -96,30 +97,52 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.
     """Weights learned from (doc_id, text, label), on at most ``rows`` rows.
 
     The rows are those with the smallest hashes of their ids, in that order, so
-    the model is the same on every run. One task learns from them in sequence,
-    as the method asks; only the non-zero weights come back. Without rows, all
-    scores are one half.
+    the model is the same on every run. Features are hashed where the rows lie.
+    One task then learns from them in sequence, as the method asks: it reads them
+    once an epoch from a sorted stream and holds nothing but the model, however
+    long the texts are. Only the non-zero weights come back. Repeated rows count
+    as often as they occur. Without rows, all scores are one half.
     """
-    order = F.xxhash64("doc_id")
-    chosen = labelled.select("doc_id", "text", "label").orderBy(order, "doc_id", "text").limit(rows)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
+    def hash_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                features = feature_lists(part.column("text").to_pylist())
-                examples += zip(features, part.column("label").to_pylist())
+                packed = [f.astype("<i4").tobytes() for f in feature_lists(part.column("text").to_pylist())]
+                others = part.select(["order", "doc_id", "content", "label"])
+                yield pa.RecordBatch.from_arrays(
+                    [*others.columns, pa.array(packed, pa.binary())], [*others.schema.names, "features"]
+                )
+
+    hashed = stored(
+        labelled.select(
+            F.xxhash64("doc_id").alias("order"), "doc_id", F.xxhash64("text").alias("content"),
+            F.col("label").cast("int").alias("label"), "text",
+        )
+        .mapInArrow(hash_features, "order long, doc_id long, content long, label int, features binary")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "toxicity-features",
+    )
+    order = ["order", "doc_id", "content", "row"]
+    # Bounded by ``rows``, so it can be sent to every task.
+    chosen = hashed.select(order).orderBy(order).limit(rows).select("row")
+    lessons = (
+        hashed.join(F.broadcast(chosen), "row", "left_semi")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(EPOCHS))))
+        .coalesce(1).sortWithinPartitions("epoch", *order)
+        .select("features", "label")
+    )
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FtrlProximal()
-        for _ in range(EPOCHS):
-            for features, label in examples:
-                model.learn(features, label)
+        for batch in batches:
+            for features, label in zip(batch.column("features"), batch.column("label").to_pylist()):
+                model.learn(np.frombuffer(features.as_buffer(), "<i4"), label)
         at, weights, intercept = model.nonzero()
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(at, -1)), pa.array(np.append(weights, intercept))], ["at", "weight"]
         )
 
-    # After the limit the rows are in one partition, in order.
-    learned = chosen.coalesce(1).mapInArrow(learn, "at long, weight double").toPandas()
+    learned = lessons.mapInArrow(learn, "at long, weight double").toPandas()
     last = learned["at"] == -1
     return (
         learned.loc[~last, "at"].to_numpy(),
