@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qastar.operators.components import connected_components
-from qastar.operators.core import checked_broadcast
 from qastar.session import stored
 
 #: A line on more than this share of a site's pages is boilerplate.
 RATIO = 0.05
 #: On fewer pages than this a line is never boilerplate, however small the site.
 MIN_PAGES = 3
-# The lists of so many sites fit in every task; those of more are shuffled.
-MAX_BROADCAST_SITES = 10_000
+# Lists of so many lines and sites together fit in every task; longer ones are shuffled.
+MAX_BROADCAST_LINES = 500_000
 #: Near copies are found by this many keys a page. Each is made of so many of the
 #: page's minimums, which are taken in ORDERS orders over a sample of its word pairs.
 #: Pages that share about three quarters of their pairs are likely to share a
@@ -131,14 +130,16 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     A line is boilerplate if more than ``ratio`` of its site's pages, and at
     least ``min_pages``, carry exactly it, where copies and near copies of a page
     count as one; blank lines always stay. Rows without
-    a site form one site. NULL and empty texts stay as they are; a text of
+    a site form one site. NULL and empty texts, and empty tables, stay as they are; a text of
     boilerplate alone becomes empty. ``removed_col`` adds the number of lines
     taken out.
     """
     found = stored(boilerplate_lines(docs, site_col, text_col, ratio, min_pages), "boilerplate")
+    held = found.agg(F.coalesce(F.sum(F.size("lines") + 1), F.lit(0))).first()[0]
+    found = found.toDF("__site", "__lines")
     site = F.coalesce(F.col(f"`{site_col}`").cast("string"), F.lit(""))
     joined = docs.withColumn("__site", site).join(
-        checked_broadcast(found.toDF("__site", "__lines"), MAX_BROADCAST_SITES), "__site", "left"
+        F.broadcast(found) if held <= MAX_BROADCAST_LINES else found, "__site", "left"
     )
     lines = F.split(F.col(f"`{text_col}`"), "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("__lines", _line_key(line)))
