@@ -31,6 +31,8 @@ STORE_RATIO, COPIES = 1.03, 2
 TUNING_QUERIES, REACHED = 256, 0.97
 #: Vectors of a cell, and queries that one task compares with them.
 CELL_ROWS, CELL_QUERIES = 16_384, 16_384
+#: Vectors that a task routes at once.
+ROUTED_ROWS = 256
 #: Neighbours of a centroid in the graph, centroids where a search starts, and
 #: those opened to place a vector.
 _DEGREE, _ENTRIES, _PLACING_STEPS = 24, 64, 6
@@ -96,10 +98,10 @@ class Centroids:
         held, forced = np.zeros(len(points), np.int64), np.zeros((len(points), len(self.centres)), bool)
         known = np.full((len(points), len(self.centres)), np.inf, np.float32)
         known[:, :_ENTRIES] = self.squares(points, slice(_ENTRIES))
-        waiting, rows = known.copy(), np.arange(len(points))
+        waiting, rows, least = known.copy(), np.arange(len(points)), known.min(axis=1)
         for _ in range(min(steps, len(self.centres))):
             best = waiting[rows].argmin(axis=1)
-            on = waiting[rows, best] <= known[rows].min(axis=1) * ratio**2
+            on = waiting[rows, best] <= least[rows] * ratio**2
             if need:
                 short = (held[rows] < need) & np.isfinite(waiting[rows, best])
                 forced[rows[short], best[short]] = True
@@ -113,6 +115,7 @@ class Centroids:
             found, at = np.einsum("ijk,ijk->ij", apart, apart), rows[:, None]
             fresh = np.isinf(known[at, links])
             known[at, links] = found
+            least[rows] = np.minimum(least[rows], found.min(axis=1))
             waiting[at, links] = np.where(fresh, found, waiting[at, links])
             waiting[rows, best] = np.inf
         within = (known <= known.min(axis=1, keepdims=True) * ratio**2) | forced
@@ -168,8 +171,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
         sizes[row["list"]] = row["count"]
     # Enough for ``k`` others, even if every vector is met in COPIES lists.
     probes = _route(queries, index, ratio, lists, lists, sizes, COPIES * (k + 1))
-    cells = _cells(sizes)
-    found = _compare(entries, probes, cells, k)
+    found = _compare(entries, probes, queries, _cells(sizes), k)
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k)
     # At most k rows a query and cell.
     ranked = (
@@ -222,22 +224,27 @@ def _measured_ratio(entries: DataFrame, queries: DataFrame, index: Centroids, k:
 
 def _route(rows: DataFrame, index: Centroids, ratio: float, most: int, steps: int,
            sizes: np.ndarray | None = None, need: int = 0) -> DataFrame:
-    """(list, vec_id, v): every vector once for each of its lists."""
+    """(list, vec_id, v): every vector once for each of its lists.
+
+    With ``sizes``, as for queries, only (list, vec_id): a query may read
+    thousands of lists, too many to copy its vector for each.
+    """
+    kept = ["vec_id"] if sizes is not None else ["vec_id", "v"]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for start in range(0, batch.num_rows, ROUTED_ROWS):
+                part = batch.slice(start, ROUTED_ROWS)
                 vectors = np.stack(part.column("v").to_numpy(zero_copy_only=False))
                 chosen = index.nearest(index.lift(vectors), ratio, most, steps, sizes, need)
                 at = np.repeat(np.arange(part.num_rows), [len(c) for c in chosen])
-                copies = part.take(pa.array(at))
+                copies = part.select(kept).take(pa.array(at))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(chosen).astype(np.int32)), *copies.columns],
-                    ["list", "vec_id", "v"],
+                    [pa.array(np.concatenate(chosen).astype(np.int32)), *copies.columns], ["list", *kept]
                 )
 
-    return rows.select("vec_id", "v").mapInArrow(route, "list int, vec_id long, v array<double>")
+    schema = "list int, vec_id long" if sizes is not None else "list int, vec_id long, v array<double>"
+    return rows.select("vec_id", "v").mapInArrow(route, schema)
 
 
 def _cells(sizes: np.ndarray) -> list[tuple[int, int, int]]:
@@ -252,17 +259,19 @@ def _cells(sizes: np.ndarray) -> list[tuple[int, int, int]]:
     return out
 
 
-def _compare(entries: DataFrame, probes: DataFrame, cells: list, k: int) -> DataFrame:
+def _compare(entries: DataFrame, probes: DataFrame, queries: DataFrame, cells: list, k: int) -> DataFrame:
     """(query_id, vec_id, score): the best ``k`` of every query in every cell it reads."""
     # At most MAX_LISTS rows.
     cell_of = F.broadcast(entries.sparkSession.createDataFrame(cells, "list int, first int, parts int"))
     stocked = entries.join(cell_of, "list").withColumn(
         "cell", F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     )
+    # A query reads many lists but few cells, so its vector joins last.
     asked = stored(
         probes.join(cell_of, "list")
         .withColumn("cell", F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1)))
-        .groupBy("cell", "vec_id").agg(F.collect_set("list").alias("lists"), F.first("v").alias("v")),
+        .groupBy("cell", "vec_id").agg(F.collect_set("list").alias("lists"))
+        .join(queries.dropDuplicates(["vec_id"]), "vec_id"),
         "probes",
     )
     # Queries of a busy cell are split, and its vectors go to each part.

@@ -165,3 +165,12 @@ def test_search_of_clustered_vectors_reads_few_lists(spark, monkeypatch):
         hits += len(set(np.argsort(-scores)[:20].tolist()) & ids)
     assert hits / (20 * len(found)) >= 0.95
     assert len(reads) == 1 and reads[0] < 0.3
+
+
+def test_vectors_are_not_copied_for_every_list_a_query_reads(spark):
+    points = np.random.default_rng(3).normal(size=(600, 8))
+    index = vector_search.Centroids(points, 200, np.linalg.norm(points, axis=1).max())
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, v array<double>")
+    sizes = np.full(200, 3)
+    read = vector_search._route(rows, index, 100.0, 200, 200, sizes, 10)
+    assert read.columns == ["list", "vec_id"] and read.distinct().count() == read.count() == 600 * 200
