@@ -24,7 +24,6 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,9 +99,15 @@ def predict_accepted_answer(fact_questions: DataFrame, stg_questions: DataFrame)
             LogisticRegression(regParam=0.01, elasticNetParam=0.0, labelCol="label"),
         ]
     ).fit(train)
-    return model.transform(test).select(
-        "question_id", vector_to_array("probability")[1].alias("probability")
-    )
+    # Scored by its coefficients alone: the model also holds its training summary, and
+    # with it the session, which cannot be sent to tasks once a write has been observed.
+    _, scaler, fitted = model.stages
+    margin = F.lit(0.0)
+    for name, deviation, weight in zip(FEATURES, scaler.std.toArray(), fitted.coefficients.toArray()):
+        if deviation:
+            margin += F.col(name) * F.lit(float(1 / deviation)) * F.lit(float(weight))
+    margin += F.lit(fitted.intercept)
+    return test.select("question_id", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def question_words(stg_questions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Learning jobs on held-out questions."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from qastar import runners
@@ -27,6 +28,14 @@ def test_accepted_answer_auc_and_determinism(spark):
     assert sorted(scored.collect()) == sorted(again.collect())
 
 
+def test_questions_are_scored_after_an_observed_job(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    scored = runners.predict_accepted_answer(spark, data_dir("sf0.001")).collect()
+    assert scored and all(0 <= r["probability"] <= 1 for r in scored)
+
+
 def test_tag_suggestions_beat_popularity(spark):
     source = data_dir("sf0.01")
     star = Star(spark, source)
