@@ -2,6 +2,7 @@
 plus the layout and rerun properties SQL cannot state."""
 
 import os
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from qastar import runners
 from qastar.plans import checks, refresh
 from qastar.reference_sql import reference_sql
 from qastar.session import new_run_dir
-from qastar.sources import landing, store
+from qastar.sources import landing, store, upkeep
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
 
@@ -116,3 +117,15 @@ def test_resume_after_another_date_was_loaded(spark):
     refresh.ingest(spark, sources, warehouse, "2023-03-01", years)
     resumed = refresh.resume_refresh(spark, fewer, warehouse, "2023-02-01", years).collect()
     assert sorted(resumed) == sorted(expected)
+
+
+def test_a_table_stays_readable_after_all_its_months_were_replaced(spark, scratch):
+    path = f"{scratch}/layer/posts"
+    posts = spark.sql("SELECT id, timestamp'2020-01-15' + make_interval(0, CAST(id AS INT)) AS creation_date FROM range(3) t(id)")
+    store.write_table(spark, posts, path, store.Layout(monthly=True, cluster=("id",)))
+    months = [date(2020, 1, 1), date(2020, 2, 1), date(2020, 3, 1)]
+    some = posts.where("id = 0").withColumn("id", F.lit(10).cast("long"))
+    store.replace_months(spark, path, some, months[:1])
+    store.replace_months(spark, path, posts.withColumn("id", F.col("id") + 20), months)
+    assert upkeep.remove_unused(spark, path, timedelta(0)) == []
+    assert {r["id"] for r in store.read_table(spark, path).collect()} == {20, 21, 22}
