@@ -1,26 +1,28 @@
 """Near-duplicate question titles: an exact Jaccard similarity join.
 
-Each title becomes a set of words. Candidate pairs come from prefix filtering:
-with words ordered globally from rarest to most common, two sets whose
-Jaccard index reaches ``t`` must share a word among the first
-``|x| - ceil(t * |x|) + 1`` words of each, so joining on those prefix words
-finds every qualifying pair, and a length filter drops pairs whose sizes
-alone rule them out. Every candidate is then verified with its exact index.
-Identical word sets are grouped first, so a title reposted many times is
-compared once and its copies are paired with each other directly.
+Each title becomes a set of words, ordered globally from rarest to most common.
+Two sets of ``n`` and ``m`` words whose Jaccard index reaches ``t`` share at
+least ``o = ceil(t / (1 + t) * (n + m))`` words, so the first two that they share
+lie among the first ``n - o + 2`` and ``m - o + 2`` words. Joining on both sizes
+and a pair of those words finds every qualifying pair of sets, and few others,
+since two rare words seldom meet by chance. Every candidate is then verified
+with its exact index. Identical word sets are grouped first, so a title reposted
+many times is compared once and its copies are paired with each other directly.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qastar.functions import WHITESPACE
-from qastar.session import shared_dir
+from qastar.session import shared_dir, stored
 
 THRESHOLD_TENTHS = 7  # Jaccard threshold 0.7, kept as an exact fraction.
+# Pairs with a set of more words are joined on single words, of which they have fewer than pairs.
+PAIRED_WORDS = 64
 
 _WORD_SPLIT = "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in WHITESPACE) + "]+"
 
@@ -44,10 +46,40 @@ def title_word_sets(stg_questions: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_length(size: F.Column) -> F.Column:
-    # |x| - ceil(t|x|) + 1, with ceil(7n/10) computed in integers.
-    ceil = F.floor((size * THRESHOLD_TENTHS + 9) / 10)
-    return size - ceil + 1
+def _ceil_share(size: Column, of: int) -> Column:
+    """``size * THRESHOLD_TENTHS / of`` rounded up, in integers."""
+    return F.floor((size * THRESHOLD_TENTHS + of - 1) / of).cast("int")
+
+
+def _join_keys(words: Column, size: Column, smaller: bool) -> Column:
+    """Keys under which a set meets similar ones, as the smaller or the larger of two.
+
+    ``words`` are ordered from the rarest on. Keys are hashes: one that two sets
+    share by chance only adds a candidate.
+    """
+    least = F.greatest(_ceil_share(size, 10), F.lit(1))
+    most = F.least(F.floor(size * 10 / THRESHOLD_TENTHS).cast("int"), F.lit(PAIRED_WORDS))
+    first, last = (size, most) if smaller else (least, size)
+
+    def with_size(other: Column) -> Column:
+        shared = _ceil_share(size + other, 10 + THRESHOLD_TENTHS)
+        # Sets of one word share only that.
+        prefix = F.slice(words, 1, F.least(size - shared + 2, size))
+        sizes = (F.least(size, other), F.greatest(size, other))
+        pairs = F.flatten(F.transform(prefix, lambda a, i: F.transform(
+            F.slice(prefix, i + 2, F.size(prefix)), lambda b: F.xxhash64(*sizes, a, b)
+        )))
+        return F.when(shared > 1, pairs).otherwise(F.transform(prefix, lambda a: F.xxhash64(*sizes, a)))
+
+    none = F.array().cast("array<long>")
+    paired = F.when(
+        (size <= PAIRED_WORDS) & (first <= last), F.flatten(F.transform(F.sequence(first, last), with_size))
+    ).otherwise(none)
+    single = F.when(
+        F.floor(size * 10 / THRESHOLD_TENTHS) > PAIRED_WORDS,
+        F.transform(F.slice(words, 1, size - _ceil_share(size, 10) + 1), lambda a: F.xxhash64(a)),
+    ).otherwise(none)
+    return F.concat(paired, single)
 
 
 def near_duplicate_questions(stg_questions: DataFrame) -> DataFrame:
@@ -71,24 +103,24 @@ def near_duplicate_questions(stg_questions: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("copies").alias("df"))
     )
-    prefixes = (
+    ordered = (
         distinct_sets.select("set_id", "size", F.explode("words").alias("word"))
         .join(frequency, "word")
         .groupBy("set_id", "size")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered"))
-        .select(
-            "set_id",
-            "size",
-            F.explode(F.slice("ordered", 1, _prefix_length(F.col("size")))).alias("entry"),
-        )
-        .select("set_id", "size", F.col("entry.word").alias("word"))
+        .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("entries"))
+        .select("set_id", "size", F.col("entries.word").alias("ordered"))
+    )
+    ordered = stored(ordered, "ordered-titles")
+    a, b = (
+        ordered.select("set_id", "size", F.explode(_join_keys(F.col("ordered"), F.col("size"), smaller)).alias("key"))
+        .alias(name)
+        for name, smaller in (("a", True), ("b", False))
     )
-    a, b = prefixes.alias("a"), prefixes.alias("b")
     candidates = (
-        a.join(b, F.col("a.word") == F.col("b.word"))
+        # Spark would judge the keys by the size of the titles, and broadcast too many.
+        a.join(b.hint("merge"), F.col("a.key") == F.col("b.key"))
         .where(
-            (F.col("a.set_id") < F.col("b.set_id"))
-            & (F.col("b.size") * 10 >= F.col("a.size") * THRESHOLD_TENTHS)
+            (F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id"))
             & (F.col("a.size") * 10 >= F.col("b.size") * THRESHOLD_TENTHS)
         )
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
