@@ -73,11 +73,10 @@ PLAIN_PARTS = re.compile(
 # What every window must hold: parts that are all shorter are codes and abbreviations.
 _CORE = re.compile(rb"[A-Za-z0-9+]{8}")
 #: Strings that are no secrets: those without digits or without letters, and placeholders.
-ALLOWED = re.compile(
-    rb"[0-9+/_=-]+"
-    rb"|[A-Za-z+/_=-]+"
-    rb"|.*(?i:example|placeholder|changeme|redacted|dummy|xxxxxx).*"
-)
+ALLOWED = re.compile(rb"[0-9+/_=-]+|[A-Za-z+/_=-]+")
+_PLACEHOLDER = re.compile(rb"(?i:example|placeholder|changeme|redacted|dummy|xxxxxx)")
+# What a placeholder's word makes harmless: all that hyphens and underscores join to it.
+_JOINED = re.compile(rb"[A-Za-z0-9_-]+")
 # Bytes of candidates become "x", so that a run of them is found by a plain search.
 _RUN_TABLE = bytes(0x78 if re.match(rb"[A-Za-z0-9+/_=-]", bytes([b])) else 0x20 for b in range(256))
 
@@ -100,7 +99,10 @@ def entropy_spans(flat: bytes) -> Iterator[tuple[int, int, int]]:
     if b"x" * SHORT_WINDOW not in flat.translate(_RUN_TABLE):
         return
     for candidate in _CANDIDATE.finditer(flat):
-        rest = PLAIN_PARTS.sub(lambda part: b"." * len(part[0]), candidate[0])
+        text = candidate[0]
+        if _PLACEHOLDER.search(text):
+            text = _JOINED.sub(lambda part: b"." * len(part[0]) if _PLACEHOLDER.search(part[0]) else part[0], text)
+        rest = PLAIN_PARTS.sub(lambda part: b"." * len(part[0]), text)
         for found in _CANDIDATE.finditer(rest):
             if ALLOWED.fullmatch(found[0]):
                 continue
