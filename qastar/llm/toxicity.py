@@ -35,7 +35,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def feature_lists(texts: list[str]) -> Iterator[np.ndarray]:
-    """The distinct coordinates of each text; a text without words has none."""
+    """The distinct coordinates of each text, in four bytes each; a text without words has none."""
     words = [text.lower().translate(_PUNCTUATION).split() for text in texts]
     numbers, distinct = pd.factorize(np.array([w for ws in words for w in ws], object))
     whole = _hash(distinct)
@@ -49,7 +49,7 @@ def feature_lists(texts: list[str]) -> Iterator[np.ndarray]:
             parts.append(hashes)
             for gap in (1, 2):  # neighbours, and words with one between
                 parts.append(_mix(hashes[:-gap] * np.uint64(2 * gap + 1) + hashes[gap:]))
-        yield np.unique(np.concatenate(parts) % np.uint64(COORDINATES)).astype(np.int64)
+        yield np.unique(np.concatenate(parts) % np.uint64(COORDINATES)).astype(np.int32)
 
 
 _PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"()[]{}<>|*#%&$", " "))
