@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from qastar import runners
@@ -20,7 +21,9 @@ def test_search_finds_what_scoring_every_question_finds(spark, scale):
 
 
 def test_search_over_many_blocks_and_ties(spark, monkeypatch):
-    monkeypatch.setattr(search, "BLOCK_DOCUMENTS", 40)
+    monkeypatch.setattr(search, "SEGMENT_POSTINGS", 300)
+    monkeypatch.setattr(search, "BLOCK_POSTINGS", 600)
+    monkeypatch.setattr(search, "FIRST_SEARCHES", 5)
     monkeypatch.setattr(search, "BATCH_SEARCHES", 7)
     rng = random.Random(3)
     words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(3000)]
@@ -49,6 +52,22 @@ def test_search_over_many_blocks_and_ties(spark, monkeypatch):
     assert search.search(index.limit(0), rows.selectExpr("question_id", "'the' AS text")).count() == 0
 
 
+def test_documents_below_the_bar_are_not_handed_on():
+    rng = np.random.default_rng(4)
+    lists = [(0, "", 0.0, 2000, np.arange(2000), np.arange(1, 2001))]
+    for term, n in {"rare": 30, "usual": 200, "common": 1800}.items():
+        places = np.sort(rng.choice(2000, n, replace=False))
+        lists.append((0, term, np.log(2000 / n), n, places, rng.integers(1, 4, n)))
+    lists = pd.DataFrame(lists, columns=["segment", "term", "weight", "n", "documents", "times"])
+    asked = pd.DataFrame({"question_id": [1], "terms": [["common", "rare", "usual", "none"]], "bar": [0.0]})
+    every = search.answer_from_block(lists, asked, 10, 1000.0)
+    assert len(every) == 10
+    bar = every["score"].iloc[3]
+    reached = search.answer_from_block(lists, asked.assign(bar=bar), 10, 1000.0)
+    pd.testing.assert_frame_equal(reached, every[:4])
+    assert search.answer_from_block(lists, asked.assign(bar=99.0), 10, 1000.0).empty
+
+
 def apply_changes(older, changes):
     """The newer text: lines that stay keep their order, added ones take their numbers."""
     removed = {n for change, n, _ in changes if change == "removed"}
