@@ -149,3 +149,15 @@ def test_large_months_are_dealt_to_several_sorted_files(spark):
     assert all(1 < files[f"{store.MONTH}={month}"] <= most for month, most in pieces.items())
     assert commit.row_count == 20_000 and store.read_table(spark, path).exceptAll(rows).count() == 0
     assert store.file_order_report(spark, path, "numbers").first().all_files_sorted
+
+
+def test_unordered_tables_are_merged_without_a_shuffle(spark):
+    path = f"{new_run_dir(spark, 'test-merge')}/numbers"
+    rows = spark.range(0, 9_000, 1, 9)
+    store.write_table(spark, rows, path)
+    merged = store.laid_out(store.read_table(spark, path), store.Layout(), {None: 1})
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert upkeep.merge_files(spark, path)
+    [file] = glob.glob(f"{store.latest_commit(spark, path).data_path}/*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+    assert store.read_table(spark, path).exceptAll(rows).count() == 0 and pq.read_metadata(file).num_rows == 9_000
